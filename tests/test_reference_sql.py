@@ -1,0 +1,30 @@
+"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import canon, run_duckdb, spark_rows
+from zonecast.plans import demand, evaluation, feed, surcharge
+from zonecast.plans.sql import reference_sql
+from zonecast.streaming import feed as streams
+
+JOB_MODULES = (feed, demand, evaluation, surcharge, streams)
+REFERENCE = reference_sql()
+
+
+def job(name: str):
+    for module in JOB_MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, tiny_dir, name):
+    cols, got = spark_rows(job(name)(spark, tiny_dir))
+    exp_cols, expected = run_duckdb(REFERENCE[name], tiny_dir)
+    assert cols == exp_cols
+    assert len(got) == len(expected)
+    assert canon(got) == canon(expected)

@@ -97,8 +97,9 @@ def trip_record_quality_report(
     pickup = parse_trip_time("lpep_pickup_datetime")
     dropoff = parse_trip_time("lpep_dropoff_datetime")
     lon, lat, s = F.col("pickup_longitude"), F.col("pickup_latitude"), F.col("improvement_surcharge")
-    start = F.lit(span_start).cast("timestamp_ntz")
-    end = F.lit(span_end).cast("timestamp_ntz")
+    # Wall-clock bounds as text, so no time zone is applied to them.
+    start = F.lit(span_start.isoformat(sep=" ")).cast("timestamp_ntz")
+    end = F.lit(span_end.isoformat(sep=" ")).cast("timestamp_ntz")
     late = F.col("received_at") > dropoff + F.expr(f"INTERVAL {int(late_after_minutes)} MINUTES")
     checks = {
         "null_pickup": F.col("lpep_pickup_datetime").isNull(),
