@@ -6,4 +6,4 @@ WITH t AS (
   UNION ALL
   SELECT 'surcharge_test_trips', improvement_surcharge FROM (SELECT DISTINCT ON (trip_id) * FROM surcharge_test_trips)
 )
-SELECT source, label, count(*) AS n_trips, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share FROM t GROUP BY ALL
+SELECT source, label, count(*) AS n_trips, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share FROM t GROUP BY source, label
