@@ -184,10 +184,16 @@ def marginals_from_table(model: DataFrame) -> Marginals:
 
 
 def _marginal_stats(m: Marginals) -> tuple[int, int, int]:
-    total = m.n_z.agg(F.coalesce(F.sum("n_z"), F.lit(0))).first()[0]
-    v_slot = m.n_zs.where(F.col("n_zs") > 0).agg(F.count_distinct("slot")).first()[0]
-    v_weekday = m.n_zw.where(F.col("n_zw") > 0).agg(F.count_distinct("weekday")).first()[0]
-    return int(total), int(v_slot), int(v_weekday)
+    """N, V_slot and V_weekday in one job over the (small) marginal tables."""
+    total = m.n_z.agg(F.coalesce(F.sum("n_z"), F.lit(0)).cast("bigint").alias("v")).select(F.lit("N").alias("k"), "v")
+    v_slot = m.n_zs.where(F.col("n_zs") > 0).agg(F.count_distinct("slot").cast("bigint").alias("v")).select(
+        F.lit("S").alias("k"), "v"
+    )
+    v_day = m.n_zw.where(F.col("n_zw") > 0).agg(F.count_distinct("weekday").cast("bigint").alias("v")).select(
+        F.lit("W").alias("k"), "v"
+    )
+    got = {r["k"]: int(r["v"]) for r in total.unionByName(v_slot).unionByName(v_day).collect()}
+    return got["N"], got["S"], got["W"]
 
 
 def score_zones(

@@ -206,7 +206,9 @@ def lloyd_partials(points: DataFrame, centroids: Centroids, previous: Centroids
     return pts.mapInArrow(partials, PARTIALS_SCHEMA)
 
 
-def merged_partials(points: DataFrame, centroids: Centroids, previous: Centroids | None = None) -> list:
+def merged_partials(
+    points: DataFrame, centroids: Centroids, previous: Centroids | None = None, partitions: int | None = None
+) -> list:
     """The ``k`` per-zone sums of one pass, merged across partitions.
 
     Partial rows number ``k`` per partition. While that is small they are
@@ -215,7 +217,9 @@ def merged_partials(points: DataFrame, centroids: Centroids, previous: Centroids
     still receives only ``k`` rows.
     """
     partial = lloyd_partials(points, centroids, previous)
-    if len(centroids) * points.rdd.getNumPartitions() <= DRIVER_MERGE_LIMIT:
+    if partitions is None:
+        partitions = points.rdd.getNumPartitions()
+    if len(centroids) * partitions <= DRIVER_MERGE_LIMIT:
         totals: dict[int, list] = {}
         for r in partial.collect():
             t = totals.setdefault(int(r["zone"]), [0, 0.0, 0.0, 0.0, 0])
@@ -243,8 +247,10 @@ class RoundStats:
     moved: int | None
 
 
-def _run_pass(points: DataFrame, centroids: Centroids, previous: Centroids | None) -> RoundStats:
-    rows = merged_partials(points, centroids, previous)
+def _run_pass(
+    points: DataFrame, centroids: Centroids, previous: Centroids | None, partitions: int | None = None
+) -> RoundStats:
+    rows = merged_partials(points, centroids, previous, partitions)
     counts = {z: n for z, n, _, _, _, _ in rows}
     sums = {z: (a, o) for z, _, a, o, _, _ in rows}
     objective = float(sum(e for _, _, _, _, e, _ in rows))
@@ -343,7 +349,12 @@ def fit_kmeans(
     """
     spark = points.sparkSession
     k = len(seeds)
-    cached = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = (
+        points.select("lat", "lon")
+        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    partitions = cached.rdd.getNumPartitions()
     try:
         current: Centroids = list(seeds)
         previous: Centroids | None = None
@@ -357,7 +368,7 @@ def fit_kmeans(
         for r in range(start, rounds):
             if stop_after is not None and r >= stop_after:
                 return KMeansFit(current, rounds_run)
-            stats = _run_pass(cached, current, previous if track_history else None)
+            stats = _run_pass(cached, current, previous if track_history else None, partitions)
             if track_history:
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)
                 history.append((r, stats.objective, empty, stats.moved))
@@ -371,7 +382,7 @@ def fit_kmeans(
                 break
         fit = KMeansFit(current, rounds_run)
         if count_final or track_history:
-            stats = _run_pass(cached, current, previous if track_history else None)
+            stats = _run_pass(cached, current, previous if track_history else None, partitions)
             fit.n_points = stats.counts
             if track_history:
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)
