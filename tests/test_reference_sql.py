@@ -28,3 +28,20 @@ def test_job_matches_reference_sql(spark, tiny_dir, name):
     assert cols == exp_cols
     assert len(got) == len(expected)
     assert canon(got) == canon(expected)
+
+
+# Jobs that need no zone fit; they also run over the copy of the tables with
+# nulls, repeated rows and repeated keys.
+FAST = sorted(
+    n
+    for n, sql in REFERENCE.items()
+    if "zoned" not in sql and n not in ("streaming_demand_request_answers", "demand_hotspots_for_requests")
+)
+
+
+@pytest.mark.parametrize("name", FAST)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    cols, got = spark_rows(job(name)(spark, odd_dir))
+    exp_cols, expected = run_duckdb(REFERENCE[name], odd_dir)
+    assert cols == exp_cols
+    assert canon(got) == canon(expected)

@@ -24,45 +24,39 @@ WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 # The two accepted layouts, anchored at both ends (\z: no trailing newline either).
 ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-US_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?\z"
+US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _checked(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    # try_make_timestamp_ntz rejects impossible dates (31 June) and out-of-range
+    # fields, but rolls a 60th second into the next minute and accepts year 0.
+    ok = (year >= 1) & (second < 60)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
 def parse_trip_time(text: Column | str) -> Column:
     """Parse pickup or dropoff text into a ``TIMESTAMP_NTZ``; null when invalid.
 
-    One split on the separators serves both layouts; the regular expressions
-    only decide which field is which. Ranges are checked explicitly because
-    ``make_timestamp`` would roll a 60th second over into the next minute.
+    The ISO layout has fixed-width fields, read with ``substring`` once one
+    anchored match has accepted the text; only text in the US layout pays
+    for group extraction. Each branch is evaluated only when its layout
+    matched, and the compiled patterns are reused across rows.
     """
     t = _col(text)
-    iso = t.rlike(ISO_LAYOUT)
-    us = t.rlike(US_LAYOUT)
-    parts = F.split(t, "[-/ :]")
-
-    def field(iso_idx: int, us_idx: int) -> Column:
-        return F.when(iso, F.get(parts, iso_idx)).when(us, F.get(parts, us_idx)).try_cast("int")
-
-    year = field(0, 2)
-    month = field(1, 0)
-    day = field(2, 1)
-    hour = field(3, 3)
-    minute = field(4, 4)
-    # The US layout may omit seconds; a missing field reads as 0.
-    second = F.when(iso, F.get(parts, 5)).when(us, F.coalesce(F.get(parts, 5), F.lit("0"))).try_cast("int")
-    valid = (
-        (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, 31)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    # try_make_timestamp_ntz returns null for impossible dates such as 31 June.
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+    def iso_field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    def us_field(group: int) -> Column:
+        return F.regexp_extract(t, US_LAYOUT, group).try_cast("int")
+
+    iso = _checked(iso_field(1, 4), iso_field(6, 2), iso_field(9, 2), iso_field(12, 2), iso_field(15, 2), iso_field(18, 2))
+    us = _checked(us_field(3), us_field(1), us_field(2), us_field(4), us_field(5), F.coalesce(us_field(6), F.lit(0)))
+    return F.when(t.rlike(ISO_LAYOUT), iso).when(t.rlike(US_LAYOUT), us)
 
 
 def split_datetime(text: Column | str) -> tuple[Column, Column]:
