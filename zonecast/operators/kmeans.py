@@ -345,15 +345,17 @@ def fit_kmeans(
       for resuming later); the fit returned is then partial.
     * ``count_final`` one more pass to count points per final centroid.
 
-    The caller's points are cached for the loop and released afterwards.
+    Points the caller has not cached are cached for the loop and released
+    afterwards. Stopping at an exact fixed point cannot change the result: a
+    round that leaves every centroid as it was repeats forever.
     """
     spark = points.sparkSession
     k = len(seeds)
-    cached = (
-        points.select("lat", "lon")
-        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    pts = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    # A cached input is scanned in place (the columnar cache reads only lat
+    # and lon); otherwise the two columns are cached for the loop.
+    own_cache = not points.is_cached
+    cached = pts.persist(StorageLevel.MEMORY_AND_DISK) if own_cache else pts
     partitions = cached.rdd.getNumPartitions()
     try:
         current: Centroids = list(seeds)
@@ -390,7 +392,8 @@ def fit_kmeans(
         fit.history = history
         return fit
     finally:
-        cached.unpersist()
+        if own_cache:
+            cached.unpersist()
 
 
 def history_frame(spark: SparkSession, fit: KMeansFit) -> DataFrame:

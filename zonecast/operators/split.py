@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-_BUCKETS = 1 << 12
+_BUCKETS = 1 << 16
 
 
 @dataclass
@@ -26,25 +27,42 @@ class Cut:
     below: int
 
 
-def key_at_rank(df: DataFrame, key: str, rank: int, distinct: bool = False, buckets: int = _BUCKETS) -> Cut:
+def key_stats(df: DataFrame, key: str, distinct: bool = False) -> tuple[int, int | None, int | None]:
+    """(rows or distinct keys, min key, max key) of the non-null keys in one pass."""
+    k = F.col(key)
+    n = F.count_distinct(k) if distinct else F.count(k)
+    row = df.where(k.isNotNull()).agg(n.alias("n"), F.min(k).alias("lo"), F.max(k).alias("hi")).first()
+    lo = None if row["lo"] is None else int(row["lo"])
+    hi = None if row["hi"] is None else int(row["hi"])
+    return int(row["n"]), lo, hi
+
+
+def key_at_rank(
+    df: DataFrame,
+    key: str,
+    rank: int,
+    distinct: bool = False,
+    buckets: int = _BUCKETS,
+    stats: tuple[int, int | None, int | None] | None = None,
+) -> Cut:
     """Smallest integral key value ``v`` with at least ``rank`` rows at or below it.
 
     With ``distinct`` the rows counted are distinct key values. Each pass
     splits the remaining key range into ``buckets`` equal-width buckets,
     counts rows per bucket and keeps the bucket holding the rank; a 64-bit
-    range needs at most a handful of passes, each a scan of one column with a
-    range filter.
+    range needs at most four passes, each a scan of one column with a range
+    filter that Parquet can use to skip row groups. ``stats`` reuses a
+    :func:`key_stats` result.
     """
     k = F.col(key)
 
     def count_expr() -> Column:
         return F.count_distinct(k) if distinct else F.count(k)
 
-    stats = df.where(k.isNotNull()).agg(count_expr().alias("n"), F.min(k).alias("lo"), F.max(k).alias("hi")).first()
-    total = int(stats["n"])
+    total, lo, hi = stats if stats is not None else key_stats(df, key, distinct)
     if rank < 1 or rank > total:
         raise ValueError(f"rank {rank} outside 1..{total}")
-    lo, hi, below = int(stats["lo"]), int(stats["hi"]), 0
+    below = 0
     while lo < hi:
         width = (hi - lo) // buckets + 1
         offset = F.col(key).cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
@@ -73,12 +91,12 @@ def first_n(df: DataFrame, n: int, key: str = "trip_id") -> DataFrame:
     Rows below the cut-off key are kept by a filter; at the cut-off key,
     which may repeat, only the rows still needed are taken.
     """
-    total = df.count()
-    if n >= total:
+    stats = key_stats(df, key)
+    if n >= stats[0] and df.where(F.col(key).isNull()).limit(1).count() == 0:
         return df
     if n <= 0:
         return df.limit(0)
-    cut = key_at_rank(df, key, n)
+    cut = key_at_rank(df, key, min(n, stats[0]), stats=stats)
     k = F.col(key)
     below = df.where(k < F.lit(cut.key))
     at = df.where(k == F.lit(cut.key)).limit(n - cut.below)
@@ -120,31 +138,37 @@ def holdout_split(
     training cut-off, and distinct rows are distinct keys: the holdout is a
     key range, found without a set difference over the whole table.
     """
-    total = raw.count()
+    stats = key_stats(raw, key)
+    total = stats[0]
     n_train = int(math.floor(train_fraction * total))
     n_holdout = int(math.floor(holdout_fraction * total))
     k = F.col(key)
     if n_train <= 0:
-        train_cut = Cut(_min_key(raw, key) - 1, 0) if total else Cut(0, 0)
+        train_cut = Cut((stats[1] or 0) - 1, 0)
         train = raw.limit(0)
     else:
-        train_cut = key_at_rank(raw, key, n_train)
+        train_cut = key_at_rank(raw, key, n_train, stats=stats)
         train = raw.where(k < F.lit(train_cut.key)).unionByName(
             raw.where(k == F.lit(train_cut.key)).limit(n_train - train_cut.below)
         )
     rest = raw.where(k > F.lit(train_cut.key))
     holdout_cut = None
-    available = rest.select(key).distinct().count() if n_holdout > 0 else 0
-    if n_holdout <= 0 or available == 0:
+    if n_holdout <= 0:
         holdout = rest.limit(0)
-    elif n_holdout >= available:
-        holdout = rest.dropDuplicates([key])
     else:
-        holdout_cut = key_at_rank(rest, key, n_holdout, distinct=True)
-        holdout = rest.where(k <= F.lit(holdout_cut.key)).dropDuplicates([key])
+        # Distinct keys past the cut, cached: the rank passes then scan one column.
+        rest_keys = rest.select(key).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rest_stats = key_stats(rest_keys, key)
+            if rest_stats[0] == 0:
+                holdout = rest.limit(0)
+            elif n_holdout >= rest_stats[0]:
+                holdout = rest.dropDuplicates([key])
+            else:
+                holdout_cut = key_at_rank(rest_keys, key, n_holdout, stats=rest_stats)
+                holdout = rest.where(k <= F.lit(holdout_cut.key)).dropDuplicates([key])
+        finally:
+            rest_keys.unpersist()
     return HoldoutSplit(train, holdout, train_cut, holdout_cut, n_train, n_holdout)
 
 
-def _min_key(df: DataFrame, key: str) -> int:
-    v = df.agg(F.min(key)).first()[0]
-    return int(v) if v is not None else 0

@@ -64,7 +64,7 @@ def fit_zones(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int
     """
     trips = usable_trips(spark, data_dir)
     seeds = kmeans.first_k_seeds(trips, k)
-    return kmeans.fit_kmeans(trips, seeds, rounds=rounds).frame(spark)
+    return kmeans.fit_kmeans(trips, seeds, rounds=rounds, until_fixed_point=True).frame(spark)
 
 
 def zone_fit_store(spark: SparkSession, data_dir: str, k: int, rounds: int, run: str | None = None) -> kmeans.RoundStore:
