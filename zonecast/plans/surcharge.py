@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from zonecast.functions.logistic import logistic_loss, sigmoid
 from zonecast.functions.time import parse_trip_time, time_slot
@@ -197,11 +198,14 @@ def prediction_lines_path(spark: SparkSession, data_dir: str, model_name: str) -
 def score_surcharge(spark: SparkSession, data_dir: str, model_name: str = "no_intercept_v1", output: str | None = None) -> DataFrame:
     """Score the test file with a given model and write '[actual, predicted]' lines.
 
-    Returns trip_id, actual, predicted, correct; :func:`class_accuracy`
-    reports the accuracy. ``output`` defaults to a folder under the work folder.
+    Returns trip_id, actual, predicted, correct, and writes the accuracy
+    report (n_rows, n_correct, accuracy_pct) to ``<output>_accuracy``.
+    ``output`` defaults to a folder under the work folder.
     """
-    scored = _scored(spark, data_dir, model_name)
-    write_prediction_lines(scored, output or prediction_lines_path(spark, data_dir, model_name))
+    scored = _scored(spark, data_dir, model_name).persist(StorageLevel.MEMORY_AND_DISK)
+    path = output or prediction_lines_path(spark, data_dir, model_name)
+    write_prediction_lines(scored, path)
+    accuracy(scored).coalesce(1).write.mode("overwrite").parquet(f"{path}_accuracy")
     return scored
 
 
