@@ -100,3 +100,12 @@ def test_seed_random_is_stable(spark, points):
     b = kmeans.seed_random(points.repartition(1).orderBy(F.desc("trip_id")), 3, seed=42).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
     assert len({r["trip_id"] for r in a}) == 3
+
+
+def test_convergence_report_shifts(spark, points):
+    seeds = kmeans.first_k_seeds(points, 3)
+    fit = kmeans.fit_kmeans(points, seeds, rounds=4, track_history=True)
+    rows = kmeans.convergence_frame(spark, fit).orderBy("round").collect()
+    assert [r["round"] for r in rows] == [1, 2, 3, 4]
+    assert rows[0]["max_shift"] == pytest.approx(3.0)  # zone 3 moves from 4 to 7
+    assert rows[3]["max_shift"] == 0.0 and rows[3]["mean_shift"] == 0.0

@@ -25,6 +25,7 @@ with identical assignments.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -284,6 +285,7 @@ class KMeansFit:
     rounds_run: int
     n_points: dict[int, int] = field(default_factory=dict)
     history: list[tuple[int, float, int, int | None]] = field(default_factory=list)
+    shifts: list[tuple[int, float, float]] = field(default_factory=list)
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """zone, lat, lon, n_points as a DataFrame."""
@@ -366,6 +368,7 @@ def fit_kmeans(
             if found is not None:
                 start, current = found
         history: list[tuple[int, float, int, int | None]] = []
+        shifts: list[tuple[int, float, float]] = []
         rounds_run = start
         for r in range(start, rounds):
             if stop_after is not None and r >= stop_after:
@@ -375,6 +378,9 @@ def fit_kmeans(
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)
                 history.append((r, stats.objective, empty, stats.moved))
             moved = _moved_centroids(current, stats)
+            if track_history:
+                d = [math.hypot(a1 - a0, o1 - o0) for (_, a0, o0), (_, a1, o1) in zip(current, moved)]
+                shifts.append((r + 1, max(d), sum(d) / len(d)))
             rounds_run = r + 1
             if store is not None:
                 store.record(rounds_run, moved)
@@ -390,6 +396,7 @@ def fit_kmeans(
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)
                 history.append((rounds_run, stats.objective, empty, stats.moved))
         fit.history = history
+        fit.shifts = shifts
         return fit
     finally:
         if own_cache:
@@ -403,6 +410,18 @@ def history_frame(spark: SparkSession, fit: KMeansFit) -> DataFrame:
     return spark.createDataFrame(rows, "round int, objective double, empty_zones int, moved bigint")
 
 
+def convergence_frame(spark: SparkSession, fit: KMeansFit) -> DataFrame:
+    """Per round: objective after it, largest and mean centroid shift in it, points moved."""
+    hist = {r: (o, m) for r, o, _, m in fit.history}
+    rows = [
+        (int(r), float(hist[r][0]), float(mx), float(mean), None if hist[r][1] is None else int(hist[r][1]))
+        for r, mx, mean in fit.shifts
+        if r in hist
+    ]
+    schema = "round int, objective double, max_shift double, mean_shift double, moved bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def zone_means(zoned: DataFrame, zone: str = "zone") -> DataFrame:
     """zone, n_trips, mean_lat, mean_lon over the rows of each zone that has any."""
     return zoned.groupBy(zone).agg(

@@ -116,6 +116,38 @@ def kmeans_objective_history(spark: SparkSession, data_dir: str, k: int = K_ZONE
     return kmeans.history_frame(spark, fit)
 
 
+def zone_fit_convergence_report(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
+    """How far centroids still move in each round, next to the objective after it.
+
+    One row per round 1..rounds: objective (sum of squared distances to the
+    nearest centroid after the round), max_shift and mean_shift (centroid
+    movement in degrees during the round) and moved (points that changed
+    zone). Small late shifts mean more rounds would barely change the zones.
+    """
+    trips = usable_trips(spark, data_dir)
+    seeds = kmeans.first_k_seeds(trips, k)
+    fit = kmeans.fit_kmeans(trips, seeds, rounds=rounds, track_history=True)
+    return kmeans.convergence_frame(spark, fit)
+
+
+def demand_requests_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand requests per channel and asked slot: how many can be answered and how many are rejected.
+
+    Uses the same usability rule as the request answers (slot 1..12 and a
+    full weekday name after trimming and ignoring case); a null slot forms
+    its own group. Needs no zone model.
+    """
+    requests = read_table(spark, data_dir, "demand_requests")
+    usable, _ = usable_requests(requests)
+    flagged = requests.join(usable.select("request_id", F.lit(True).alias("ok")), "request_id", "left")
+    ok = F.coalesce(F.col("ok"), F.lit(False))
+    return flagged.groupBy("channel", F.col("slot").cast("int").alias("slot")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.sum(ok.cast("long")).alias("n_answered"),
+        F.sum((~ok).cast("long")).alias("n_rejected"),
+    )
+
+
 def sampled_fit_zones(
     spark: SparkSession,
     data_dir: str,

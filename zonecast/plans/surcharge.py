@@ -337,3 +337,35 @@ def surcharge_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "source", "label", "n_trips", (F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("source"))).alias("share")
     )
 
+
+
+def surcharge_calibration(spark: SparkSession, data_dir: str, model_name: str = "no_intercept_v1", bins: int = 10) -> DataFrame:
+    """Per class of a given model: predicted probability against observed rate, by bin.
+
+    Test rows with a label and both coordinates are scored with each class's
+    sigmoid(margin); bin = floor(probability * bins), the top edge in the last
+    bin. One row per (class_index, bin) that occurs: n_rows, mean_predicted
+    and observed_rate (share of rows whose label is the class). A calibrated
+    model has mean_predicted close to observed_rate in every bin.
+    """
+    model = _model(spark, data_dir, model_name)
+    rows = logistic.class_targets(surcharge_features(spark, data_dir, TEST), [c.surcharge_class for c in model])
+    per_class = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c.class_index).alias("class_index"),
+                    sigmoid(logistic.margin(c)).alias("p"),
+                    F.col(f"target_{i + 1}").alias("y"),
+                )
+                for i, c in enumerate(model)
+            ]
+        )
+    )
+    long = rows.select(per_class.alias("c")).select("c.class_index", "c.p", "c.y")
+    b = F.least(F.floor(F.col("p") * F.lit(bins)).cast("int"), F.lit(bins - 1)).alias("bin")
+    return long.groupBy("class_index", b).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("p").alias("mean_predicted"),
+        F.avg("y").alias("observed_rate"),
+    )
