@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job with expected SQL returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import pytest
 
 from compare import canon, run_duckdb, spark_rows
 from zonecast.plans import demand, evaluation, feed, surcharge
-from zonecast.plans.sql import reference_sql
+from zonecast.plans.sql import expected_sql
 from zonecast.streaming import feed as streams
 
 JOB_MODULES = (feed, demand, evaluation, surcharge, streams)
-REFERENCE = reference_sql()
+EXPECTED = expected_sql()
 
 
 def job(name: str):
@@ -21,10 +21,10 @@ def job(name: str):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, tiny_dir, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_job_matches_expected_sql(spark, tiny_dir, name):
     cols, got = spark_rows(job(name)(spark, tiny_dir))
-    exp_cols, expected = run_duckdb(REFERENCE[name], tiny_dir)
+    exp_cols, expected = run_duckdb(EXPECTED[name], tiny_dir)
     assert cols == exp_cols
     assert len(got) == len(expected)
     assert canon(got) == canon(expected)
@@ -34,14 +34,14 @@ def test_job_matches_reference_sql(spark, tiny_dir, name):
 # nulls, repeated rows and repeated keys.
 FAST = sorted(
     n
-    for n, sql in REFERENCE.items()
+    for n, sql in EXPECTED.items()
     if "zoned" not in sql and n not in ("streaming_demand_request_answers", "demand_hotspots_for_requests")
 )
 
 
 @pytest.mark.parametrize("name", FAST)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     cols, got = spark_rows(job(name)(spark, odd_dir))
-    exp_cols, expected = run_duckdb(REFERENCE[name], odd_dir)
+    exp_cols, expected = run_duckdb(EXPECTED[name], odd_dir)
     assert cols == exp_cols
     assert canon(got) == canon(expected)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by brute force, round trips or invariants."""
+"""Jobs without expected SQL, checked by brute force, round trips or invariants."""
 
 from __future__ import annotations
 

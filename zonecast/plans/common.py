@@ -17,8 +17,14 @@ ALPHA = 5.0
 
 
 def partitions_for(spark: SparkSession) -> int:
-    """Partitions for tables that iterative jobs scan many times: one per core."""
-    return max(int(spark.sparkContext.defaultParallelism), 1)
+    """Partitions for tables that iterative jobs scan many times.
+
+    At least one per core, and at least the configured shuffle partitions, so
+    a cluster sized for its data (``spark.sql.shuffle.partitions``) keeps
+    partitions small enough to cache and scan thirty times.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(int(spark.sparkContext.defaultParallelism), shuffle, 1)
 
 
 def usable_trips(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
@@ -59,7 +65,9 @@ def build_zone_model(
     if seeds is None:
         seeds = kmeans.first_k_seeds(trips, k)
     fit = kmeans.fit_kmeans(trips, seeds, rounds=rounds, until_fixed_point=True, count_final=False)
-    zoned = kmeans.assign_zones(trips, fit.centroids).persist(StorageLevel.MEMORY_AND_DISK)
+    # Zoned trips are one Arrow pass over the cached trips; only the count
+    # cube (at most k x 84 rows) is cached, so the trips are held once.
+    zoned = kmeans.assign_zones(trips, fit.centroids)
     counts = bayes.demand_counts(zoned).persist(StorageLevel.MEMORY_AND_DISK)
     return ZoneModel(trips, fit, zoned, counts, len(seeds))
 

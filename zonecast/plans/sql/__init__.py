@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what jobs return.
 
 Each ``<job>.sql`` file computes, over the input tables registered as views
 under their own names, the rows its job of the same name returns; tests run
@@ -137,8 +137,8 @@ def _expand(text: str) -> str:
     return _TOKEN.sub(sub, text)
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text for every bundled ``.sql`` file."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> expected SQL text for every bundled ``.sql`` file."""
     out = {}
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
