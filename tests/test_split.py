@@ -71,3 +71,12 @@ def test_split_on_feed_is_disjoint(spark, tiny_dir):
     assert parts.holdout.select("trip_id").distinct().count() == len(hold)
     assert min(r[0] for r in hold) > max(train_ids)
     assert parts.train.where(F.col("trip_id") > parts.train_cut.key).count() == 0
+
+
+def test_take_rows_spreads_over_partitions(spark):
+    # One key holding most rows, spread over many partitions.
+    df = spark.createDataFrame([(7, "x")] * 500 + [(8, "y")] * 3, "k bigint, v string").repartition(6)
+    for m in (0, 1, 250, 500, 503, 900):
+        assert split.take_rows(df, m).count() == min(m, 503)
+    hot = df.where("k = 7")
+    assert split.take_rows(hot, 123).count() == 123

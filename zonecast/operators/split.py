@@ -85,11 +85,40 @@ def key_at_rank(
     return Cut(lo, below)
 
 
+def take_rows(df: DataFrame, m: int) -> DataFrame:
+    """Any ``m`` rows of ``df`` (all of them if fewer), without a global limit.
+
+    A global ``limit`` funnels rows through one task. Here each partition
+    counts its rows (one row per partition reaches the driver), partitions
+    get quotas in partition order, and each keeps its first rows up to its
+    quota. Meant for rows that are interchangeable, such as copies of one key;
+    ``df`` must be partitioned the same way on every evaluation (a file scan
+    with filters is).
+    """
+    if m <= 0:
+        return df.limit(0)
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    counts = sorted((int(r[0]), int(r[1])) for r in tagged.groupBy("_part").count().collect())
+    quotas, left = [], m
+    for part, n in counts:
+        take = min(n, left)
+        if take > 0:
+            quotas += [F.lit(part), F.lit(take)]
+        left -= take
+    if not quotas:
+        return df.limit(0)
+    # monotonically_increasing_id holds the partition in its upper 31 bits and
+    # the position within the partition in its lower 33 bits.
+    index = F.col("_pos") - F.col("_part").cast("long") * F.lit(1 << 33)
+    quota = F.coalesce(F.element_at(F.create_map(*quotas), F.col("_part")), F.lit(0))
+    return tagged.where(index < quota).drop("_part", "_pos")
+
+
 def first_n(df: DataFrame, n: int, key: str = "trip_id") -> DataFrame:
     """The ``n`` rows with the smallest keys, repeated rows included.
 
     Rows below the cut-off key are kept by a filter; at the cut-off key,
-    which may repeat, only the rows still needed are taken.
+    which may repeat, only the rows still needed are taken (:func:`take_rows`).
     """
     stats = key_stats(df, key)
     if n >= stats[0] and df.where(F.col(key).isNull()).limit(1).count() == 0:
@@ -99,7 +128,7 @@ def first_n(df: DataFrame, n: int, key: str = "trip_id") -> DataFrame:
     cut = key_at_rank(df, key, min(n, stats[0]), stats=stats)
     k = F.col(key)
     below = df.where(k < F.lit(cut.key))
-    at = df.where(k == F.lit(cut.key)).limit(n - cut.below)
+    at = take_rows(df.where(k == F.lit(cut.key)), n - cut.below)
     return below.unionByName(at)
 
 
@@ -149,7 +178,7 @@ def holdout_split(
     else:
         train_cut = key_at_rank(raw, key, n_train, stats=stats)
         train = raw.where(k < F.lit(train_cut.key)).unionByName(
-            raw.where(k == F.lit(train_cut.key)).limit(n_train - train_cut.below)
+            take_rows(raw.where(k == F.lit(train_cut.key)), n_train - train_cut.below)
         )
     rest = raw.where(k > F.lit(train_cut.key))
     holdout_cut = None

@@ -32,14 +32,19 @@ from zonecast.sources.workspace import fingerprint, work_path
 # ---------------------------------------------------------------- zone fitting
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable trips for one-pass jobs (no cache, no fixed partitioning)."""
+    return demand_features(read_table(spark, data_dir, "trip_records"))
+
+
 def seed_first_k(spark: SparkSession, data_dir: str, k: int = K_ZONES) -> DataFrame:
     """The k-means seeds: points of the k trips with the smallest trip ids, as zones 1..k."""
-    return kmeans.seed_first_k(usable_trips(spark, data_dir), k)
+    return kmeans.seed_first_k(_features(spark, data_dir), k)
 
 
 def seed_random(spark: SparkSession, data_dir: str, k: int = K_ZONES, seed: int = 42) -> DataFrame:
     """k seeds drawn as a seeded random sample of whole pickup points."""
-    return kmeans.seed_random(usable_trips(spark, data_dir), k, seed)
+    return kmeans.seed_random(_features(spark, data_dir), k, seed)
 
 
 def assign_zones(spark: SparkSession, data_dir: str, k: int = K_ZONES) -> DataFrame:
@@ -228,8 +233,7 @@ def vocabulary_sizes(spark: SparkSession, data_dir: str, k: int = K_ZONES, round
     The sizes do not depend on the zones, so no zone fit is needed: the trips
     are reduced to their distinct (slot, weekday) cells and counted.
     """
-    trips = usable_trips(spark, data_dir)
-    cells = trips.groupBy("slot", "weekday").agg(F.count(F.lit(1)).alias("n"))
+    cells = _features(spark, data_dir).groupBy("slot", "weekday").agg(F.count(F.lit(1)).alias("n"))
     return bayes.vocabulary_sizes(cells)
 
 
@@ -297,7 +301,7 @@ def demand_hotspots(
         (F.col("slot") == F.lit(int(slot))) & (F.col("weekday") == F.lit(weekday))
     )
     ranked = bayes.hotspots(scores.select("zone", "score"), top_k)
-    n_z = F.broadcast(marg.n_z)
+    n_z = F.broadcast(marg.n_z)  # one row per zone
     return ranked.join(n_z, "zone", "left").select(
         "rank",
         "zone",
@@ -359,6 +363,7 @@ def demand_heatmap(spark: SparkSession, data_dir: str, alpha: float = ALPHA, k:
     m = zone_model(spark, data_dir, k, rounds)
     best = bayes.predicted_zone(bayes.best_zones(bayes.score_zones(m.counts, m.k, alpha)))
     scores = bayes.score_zones(m.counts, m.k, alpha).withColumnRenamed("zone", "predicted")
+    # Centroids (k rows), cell totals (84 rows) and the cube (k x 84 rows) are bounded by the model.
     cent = F.broadcast(kmeans.centroids_frame(spark, m.centroids).withColumnRenamed("zone", "predicted"))
     cells = F.broadcast(m.counts.groupBy("slot", "weekday").agg(F.sum("n").alias("cell_trips")))
     in_zone = F.broadcast(
@@ -476,10 +481,10 @@ def top_zones_from_model(counts: DataFrame, k: int, alpha: float = ALPHA, top_k:
 
 def slot_weekday_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable trips per (slot, weekday) cell and their share of all trips."""
-    trips = usable_trips(spark, data_dir)
-    cells = trips.groupBy("slot", "weekday").agg(F.count(F.lit(1)).alias("n_trips"))
+    cells = _features(spark, data_dir).groupBy("slot", "weekday").agg(F.count(F.lit(1)).alias("n_trips"))
     from pyspark.sql import Window
 
+    # At most 84 cells: the global window runs in one task over a bounded table.
     total = F.sum("n_trips").over(Window.partitionBy())
     return cells.select(F.col("slot").cast("int").alias("slot"), "weekday", "n_trips", (F.col("n_trips") / total).alias("share"))
 

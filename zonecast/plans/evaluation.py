@@ -84,6 +84,7 @@ def mark_correct(spark: SparkSession, data_dir: str, alpha: float = ALPHA, k: in
 def _accuracy(ev: DemandEvaluation, alphas) -> DataFrame:
     """alpha, n_holdout, n_correct, accuracy_pct from holdout counts per cell."""
     cells = ev.holdout.groupBy("zone", "slot", "weekday").agg(F.count(F.lit(1)).alias("n"))
+    # Predictions: 84 rows per smoothing value; holdout cells: at most k x 84 rows.
     pred = F.broadcast(predictions(ev, list(alphas)).select("alpha", "slot", "weekday", "predicted"))
     alpha_list = F.broadcast(
         ev.model.counts.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double")
@@ -141,7 +142,7 @@ def zone_centroid_drift(spark: SparkSession, data_dir: str, k: int = K_ZONES, ro
     """Distance between each zone's holdout mean and its training centroid."""
     ev = prepare(spark, data_dir, k, rounds)
     means = kmeans.zone_means(ev.holdout)
-    cent = F.broadcast(kmeans.centroids_frame(spark, ev.model.centroids))
+    cent = F.broadcast(kmeans.centroids_frame(spark, ev.model.centroids))  # k rows
     d_lat = F.col("mean_lat") - F.col("lat")
     d_lon = F.col("mean_lon") - F.col("lon")
     return means.join(cent, "zone", "inner").select(
