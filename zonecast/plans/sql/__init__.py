@@ -10,8 +10,11 @@ it in DuckDB and compare. Shared pieces are written once and spliced in:
 * ``@ZONES(trips, name)@``   CTEs ``<name>_c0`` .. ``<name>_c30`` (centroids
   after each k-means round, k = 80, first-k seeds) and ``<name>`` (the trips
   with the zone of their nearest final centroid);
-* ``@SCORES(counts, alphas)@`` the naive Bayes scores of every zone for all
-  84 (slot, weekday) cells, from a (zone, slot, weekday, n) count relation.
+* ``@SCORES(counts; alphas)@`` the naive Bayes scores of every zone for all
+  84 (slot, weekday) cells, from a (zone, slot, weekday, n) count relation;
+* ``@ROUNDSTATS(trips, name)@``, ``@FIXEDPOINT(name)@`` and ``@DESCENT(rows, name)@``
+  per-round statistics of a zone fit, its first unchanged round, and ten rounds of
+  gradient descent.
 
 The k-means chain is written out round by round because SQL has no loop; each
 round is a materialised CTE so rounds are computed once.
@@ -119,7 +122,72 @@ def scores(counts: str, alphas: str) -> str:
 )"""
 
 
-_TOKEN = re.compile(r"@(PARSE|USABLE|ZONES|SCORES)\(([^)]*)\)@")
+def round_stats(trips: str, name: str, k: int = K, rounds: int = ROUNDS) -> str:
+    """CTEs ``<name>_s0`` .. ``<name>_s<rounds>`` (nearest zone and squared distance of
+    every trip under the centroids after each round, from ``@ZONES(trips, name)@``) and
+    ``<name>_history`` (round, objective, empty_zones, moved)."""
+    parts = []
+    for r in range(rounds + 1):
+        d = "sqrt((t.lat - c.lat) * (t.lat - c.lat) + (t.lon - c.lon) * (t.lon - c.lon))"
+        sq = "(t.lat - c.lat) * (t.lat - c.lat) + (t.lon - c.lon) * (t.lon - c.lon)"
+        parts.append(
+            f"""{name}_s{r} AS MATERIALIZED (
+  SELECT t.trip_id, min_by(c.zone, ({d}, c.zone)) AS zone, min_by({sq}, ({d}, c.zone)) AS sq
+  FROM {trips} t CROSS JOIN {name}_c{r} c GROUP BY t.trip_id
+)"""
+        )
+    rows = []
+    for r in range(rounds + 1):
+        moved = (
+            "CAST(NULL AS BIGINT)"
+            if r == 0
+            else f"(SELECT count(*) FROM {name}_s{r} a JOIN {name}_s{r - 1} b USING (trip_id) WHERE a.zone <> b.zone)"
+        )
+        rows.append(
+            f"SELECT {r} AS round, (SELECT sum(sq) FROM {name}_s{r}) AS objective, "
+            f"{k} - (SELECT count(DISTINCT zone) FROM {name}_s{r}) AS empty_zones, {moved} AS moved"
+        )
+    parts.append(f"{name}_history AS (\n  " + "\n  UNION ALL ".join(rows) + "\n)")
+    return ",\n".join(parts)
+
+
+def fixed_point_round(name: str, rounds: int = ROUNDS) -> str:
+    """SQL expression: the first round that left every centroid unchanged, else ``rounds``."""
+    checks = [
+        f"SELECT {r} AS r WHERE NOT EXISTS (SELECT 1 FROM {name}_c{r} a JOIN {name}_c{r - 1} b USING (zone) "
+        f"WHERE a.lat <> b.lat OR a.lon <> b.lon)"
+        for r in range(1, rounds + 1)
+    ]
+    return f"(SELECT coalesce(min(r), {rounds}) FROM (" + " UNION ALL ".join(checks) + "))"
+
+
+def descent(rows: str, name: str, rounds: int = 10, step: float = 0.0001) -> str:
+    """CTEs ``<name>_t0`` .. ``<name>_t<rounds>`` (theta after each round of full-batch
+    gradient descent on ``rows`` with columns y, lon, lat, hours) and ``<name>`` (round,
+    theta and mean log loss at it)."""
+    parts = [f"{name}_t0 AS (SELECT 3.0::DOUBLE AS b, 0.02::DOUBLE AS w1, 0.02::DOUBLE AS w2, 0.02::DOUBLE AS w3)"]
+    m = "(b + w1 * lon + w2 * lat + w3 * hours)"
+    for r in range(1, rounds + 1):
+        parts.append(
+            f"""{name}_t{r} AS MATERIALIZED (
+  SELECT b - ({step} / count(*)) * sum(1 / (1 + exp(-{m})) - y) AS b,
+         w1 - ({step} / count(*)) * sum((1 / (1 + exp(-{m})) - y) * lon) AS w1,
+         w2 - ({step} / count(*)) * sum((1 / (1 + exp(-{m})) - y) * lat) AS w2,
+         w3 - ({step} / count(*)) * sum((1 / (1 + exp(-{m})) - y) * hours) AS w3
+  FROM {rows} CROSS JOIN {name}_t{r - 1} GROUP BY b, w1, w2, w3
+)"""
+        )
+    loss = f"avg(greatest({m}, 0) + ln(1 + exp(-abs({m}))) - y * {m})"
+    rows_sql = [
+        f"SELECT {r} AS round, b AS intercept, w1 AS w_lon, w2 AS w_lat, w3 AS w_hours, {loss} AS log_loss "
+        f"FROM {rows} CROSS JOIN {name}_t{r} GROUP BY b, w1, w2, w3"
+        for r in range(rounds + 1)
+    ]
+    parts.append(f"{name} AS (\n  " + "\n  UNION ALL ".join(rows_sql) + "\n)")
+    return ",\n".join(parts)
+
+
+_TOKEN = re.compile(r"@(PARSE|USABLE|ZONES|SCORES|ROUNDSTATS|FIXEDPOINT|DESCENT)\(([^)]*)\)@")
 
 
 def _expand(text: str) -> str:
@@ -132,6 +200,12 @@ def _expand(text: str) -> str:
             return usable(*args)
         if kind == "ZONES":
             return zones(*args)
+        if kind == "ROUNDSTATS":
+            return round_stats(*args)
+        if kind == "FIXEDPOINT":
+            return fixed_point_round(*args)
+        if kind == "DESCENT":
+            return descent(*args)
         return scores(*args)
 
     return _TOKEN.sub(sub, text)
