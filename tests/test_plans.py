@@ -48,3 +48,15 @@ def test_range_filter_is_pushed(spark, tiny_dir):
 
     df = first_n(read_table(spark, tiny_dir, "trip_records").select("trip_id"), 10)
     assert "PushedFilters: [IsNotNull(trip_id), LessThan(trip_id," in plan(df)
+
+
+def test_register_views_and_bound_parameters(spark):
+    from zonecast.sources import register_views
+
+    # Made-up zoned rows.
+    df = spark.createDataFrame([(1, 10, 1), (2, 10, 2), (3, 9, 1)], "trip_id bigint, slot int, zone bigint")
+    register_views(spark, {"zoned_rows_case": df}, cache=("zoned_rows_case",))
+    assert spark.catalog.isCached("zoned_rows_case")
+    got = spark.sql("SELECT trip_id FROM zoned_rows_case WHERE zone = :z AND slot = :s", args={"z": 1, "s": 10}).collect()
+    assert [r[0] for r in got] == [1]
+    spark.catalog.uncacheTable("zoned_rows_case")

@@ -25,7 +25,7 @@ from zonecast.plans.common import (
     zone_model,
 )
 from zonecast.sources.sinks import write_partitioned
-from zonecast.sources.tables import read_table, register_views
+from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import fingerprint, work_path
 
 
@@ -273,10 +273,12 @@ def top_zones(
 def trips_in_zone(spark: SparkSession, data_dir: str, zone: int = 1, slot: int = 10, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
     """The zoned trips of one zone in one slot, selected with bound parameters."""
     m = zone_model(spark, data_dir, k, rounds)
-    register_views(spark, {"zoned_trips": m.zoned})
+    # The DataFrame is passed in, so no session-wide view name is taken; the
+    # zone and slot are bound as typed parameters, never spliced into the text.
     return spark.sql(
-        "SELECT * FROM zoned_trips WHERE zone = :zone AND slot = :slot",
+        "SELECT * FROM {zoned_trips} WHERE zone = :zone AND slot = :slot",
         args={"zone": int(zone), "slot": int(slot)},
+        zoned_trips=m.zoned,
     )
 
 
