@@ -136,7 +136,9 @@ def _fit_one(vectors: DataFrame, target: str, max_iter: int, tol: float) -> tupl
         family="binomial",
         fitIntercept=False,
         regParam=0.0,
-        standardization=True,
+        # Without a penalty the minimum does not depend on feature scaling, and
+        # standardising would force a zero weight on a constant feature column.
+        standardization=False,
         maxIter=max_iter,
         tol=tol,
     )
