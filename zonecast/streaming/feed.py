@@ -74,9 +74,10 @@ def dedupe_arrivals(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 class StreamRun:
     """Folders of one streaming job on one input: checkpoint and sinks."""
 
-    def __init__(self, spark: SparkSession, job: str, source: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, source: str, folder: str | None = None, params: tuple = ()):
         self.spark = spark
-        self.base = folder or work_path(spark, "streams", job, fingerprint(source))
+        # Parameters are part of the key: a checkpoint never resumes under other settings.
+        self.base = folder or work_path(spark, "streams", job, fingerprint(source, *params))
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -197,7 +198,7 @@ def streaming_zone_demand_counts(
     cent, _ = load_demand_model(spark, data_dir, k, rounds)
     centroids = kmeans.collect_centroids(cent)
     source = table_path(data_dir, "trip_records")
-    run = StreamRun(spark, "zone_demand_counts", source, folder)
+    run = StreamRun(spark, "zone_demand_counts", source, folder, (k, rounds))
     trips = _usable(dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)))
     counts = kmeans.assign_zones(trips, centroids).groupBy("zone", "slot", "weekday").agg(
         F.count(F.lit(1)).alias("n_trips")
@@ -261,7 +262,7 @@ def streaming_late_trip_quarantine(
     result is both, one row per trip.
     """
     source = table_path(data_dir, "trip_records")
-    run = StreamRun(spark, "late_trip_quarantine", source, folder)
+    run = StreamRun(spark, "late_trip_quarantine", source, folder, (float(late_after_minutes),))
     dropoff = parse_trip_time("lpep_dropoff_datetime")
     delay = F.timestamp_diff("MICROSECOND", dropoff, F.col("received_at")) / F.lit(60_000_000.0)
     rows = dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)).select(
@@ -366,7 +367,7 @@ def streaming_demand_request_answers(
     top_rows = bayes.top_zones(bayes.score_zones(bayes.marginals_from_table(counts), n_zones, alpha), k=top_k).collect()
     top = spark.createDataFrame(top_rows, "slot int, weekday string, rank int, zone bigint, score double, best boolean")
     source = table_path(data_dir, "demand_requests")
-    run = StreamRun(spark, "demand_request_answers", source, folder)
+    run = StreamRun(spark, "demand_request_answers", source, folder, (float(alpha), k, rounds, top_k))
     requests = read_stream(spark, source, DEMAND_REQUESTS, max_files_per_trigger)
 
     def answers(batch: DataFrame) -> DataFrame:
