@@ -109,3 +109,10 @@ def test_convergence_report_shifts(spark, points):
     assert [r["round"] for r in rows] == [1, 2, 3, 4]
     assert rows[0]["max_shift"] == pytest.approx(3.0)  # zone 3 moves from 4 to 7
     assert rows[3]["max_shift"] == 0.0 and rows[3]["mean_shift"] == 0.0
+
+
+def test_attach_stored_assignments(spark, points):
+    seeds = kmeans.first_k_seeds(points, 3)
+    stored = kmeans.assign_zones(points, seeds).select("trip_id", "zone")
+    joined = kmeans.attach_zones(points, stored).orderBy("trip_id").collect()
+    assert [r["zone"] for r in joined] == EXPECTED[0][1]

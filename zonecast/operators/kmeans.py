@@ -189,6 +189,16 @@ def assign_zones(df: DataFrame, centroids: Centroids, lat: str = "lat", lon: str
     return df.mapInArrow(label(lat, lon, name), schema)
 
 
+def attach_zones(trips: DataFrame, assignments: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Join stored zone assignments (key, zone) to trips by key.
+
+    For assignments computed earlier and kept as a table; labelling trips
+    from centroids needs no join (:func:`assign_zones`). Both sides are large,
+    so this is a shuffle join on the key, which is unique in the assignments.
+    """
+    return trips.join(assignments.select(key, "zone"), key, "inner")
+
+
 # Above this many partial rows (k zones x partitions) a round merges its
 # partial sums with a shuffle instead of on the driver.
 DRIVER_MERGE_LIMIT = 200_000

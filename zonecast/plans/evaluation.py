@@ -82,20 +82,31 @@ def mark_correct(spark: SparkSession, data_dir: str, alpha: float = ALPHA, k: in
 
 
 def _accuracy(ev: DemandEvaluation, alphas) -> DataFrame:
-    """alpha, n_holdout, n_correct, accuracy_pct from holdout counts per cell."""
-    cells = ev.holdout.groupBy("zone", "slot", "weekday").agg(F.count(F.lit(1)).alias("n"))
+    return sweep_alpha(ev.model.counts, ev.model.k, ev.holdout, alphas)
+
+
+def sweep_alpha(train_counts: DataFrame, k: int, holdout: DataFrame, alphas=bayes.SWEEP_ALPHAS) -> DataFrame:
+    """Holdout accuracy for each smoothing value, every value scored independently.
+
+    ``train_counts`` is the training count cube (zone, slot, weekday, n) and
+    ``holdout`` has each holdout trip's true zone, slot and weekday. Columns:
+    alpha, n_holdout, n_correct, accuracy_pct. The holdout is reduced to
+    counts per (zone, slot, weekday) and matched to 84 predictions per value,
+    so the work does not grow with the number of values beyond 84 rows each.
+    """
+    cells = holdout.groupBy("zone", "slot", "weekday").agg(F.count(F.lit(1)).alias("n"))
     # Predictions: 84 rows per smoothing value; holdout cells: at most k x 84 rows.
-    pred = F.broadcast(predictions(ev, list(alphas)).select("alpha", "slot", "weekday", "predicted"))
-    alpha_list = F.broadcast(
-        ev.model.counts.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    )
+    scores = bayes.score_zones(train_counts, k, list(alphas))
+    best = bayes.predicted_zone(bayes.best_zones(scores, ["alpha", "slot", "weekday"]))
+    pred = F.broadcast(best.select("alpha", "slot", "weekday", "predicted"))
+    alpha_list = F.broadcast(train_counts.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double"))
     per_alpha = (
         cells.join(pred, ["slot", "weekday"], "inner")
         .select("alpha", "n", (F.col("zone") == F.col("predicted")).alias("hit"))
         .groupBy("alpha")
         .agg(F.sum("n").alias("n_holdout"), F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).alias("n_correct"))
     )
-    total = ev.holdout.count()
+    total = holdout.count()
     out = alpha_list.join(per_alpha, "alpha", "left").select(
         "alpha",
         F.lit(total).cast("bigint").alias("n_holdout"),
