@@ -16,15 +16,20 @@ ROUNDS = 30
 ALPHA = 5.0
 
 
-def partitions_for(spark: SparkSession) -> int:
+def partitions_for(spark: SparkSession, source: DataFrame | None = None) -> int:
     """Partitions for tables that iterative jobs scan many times.
 
-    At least one per core, and at least the configured shuffle partitions, so
-    a cluster sized for its data (``spark.sql.shuffle.partitions``) keeps
-    partitions small enough to cache and scan thirty times.
+    At least one per core. Beyond that, the configured shuffle partitions,
+    but no more than the scan partitions of the source (which grow with its
+    size): a cluster sized for its data keeps partitions small enough to
+    cache and scan thirty times, and small inputs are not split into hundreds
+    of near-empty tasks per round.
     """
+    cores = max(int(spark.sparkContext.defaultParallelism), 1)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(int(spark.sparkContext.defaultParallelism), shuffle, 1)
+    if source is not None:
+        shuffle = min(shuffle, source.rdd.getNumPartitions())
+    return max(cores, shuffle)
 
 
 def usable_trips(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
@@ -34,7 +39,7 @@ def usable_trips(spark: SparkSession, data_dir: str, table: str = "trip_records"
     and every later pass reuse that layout.
     """
     raw = read_table(spark, data_dir, table)
-    return demand_features(raw, partitions=partitions_for(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    return demand_features(raw, partitions=partitions_for(spark, raw)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass

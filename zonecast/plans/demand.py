@@ -411,7 +411,7 @@ def zone_surcharge_mix(spark: SparkSession, data_dir: str, k: int = K_ZONES, rou
     zones needs no join back to the feed.
     """
     raw = read_table(spark, data_dir, "trip_records")
-    trips = demand_features(raw, partitions=partitions_for(spark), keep=("improvement_surcharge",)).persist(
+    trips = demand_features(raw, partitions=partitions_for(spark, raw), keep=("improvement_surcharge",)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     m = build_zone_model(trips, k, rounds)

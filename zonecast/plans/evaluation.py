@@ -52,7 +52,7 @@ def prepare(
     """Split the feed, fit zones on training trips and label the holdout trips."""
     raw = read_table(spark, data_dir, "trip_records")
     parts = split.holdout_split(raw, "trip_id", train_fraction, holdout_fraction)
-    train = demand_features(parts.train, partitions=partitions_for(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = demand_features(parts.train, partitions=partitions_for(spark, raw)).persist(StorageLevel.MEMORY_AND_DISK)
     model = build_zone_model(train, k, rounds)
     hold = demand_features(parts.holdout)
     hold_zoned = kmeans.assign_zones(hold, model.centroids).persist(StorageLevel.MEMORY_AND_DISK)
