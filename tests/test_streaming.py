@@ -94,3 +94,45 @@ def test_request_answers_equal_batch(spark, tiny_dir, scratch):
     exp = demand_hotspots_for_requests(spark, tiny_dir)
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+def test_request_answers_across_files_and_restart(spark, tiny_dir, scratch):
+    from zonecast.plans.demand import demand_hotspots_for_requests
+
+    # Requests copied into three arriving files; the trip feed is the tiny one.
+    data = os.path.join(scratch, "feed")
+    os.makedirs(data)
+    os.symlink(os.path.join(tiny_dir, "trip_records.parquet"), os.path.join(data, "trip_records.parquet"))
+    os.symlink(os.path.join(tiny_dir, "surcharge_weights.parquet"), os.path.join(data, "surcharge_weights.parquet"))
+    requests = read_table(spark, tiny_dir, "demand_requests")
+    rows = requests.orderBy("request_id").collect()
+    target = os.path.join(data, "demand_requests.parquet")
+    os.makedirs(target)
+    thirds = [rows[i * len(rows) // 3 : (i + 1) * len(rows) // 3] for i in range(3)]
+    folder = os.path.join(scratch, "answers")
+    write_chunk(spark, requests.schema, target, 0, thirds[0])
+    streams.streaming_demand_request_answers(spark, data, folder=folder, max_files_per_trigger=1)
+    for i in (1, 2):
+        write_chunk(spark, requests.schema, target, i, thirds[i])
+    got = streams.streaming_demand_request_answers(spark, data, folder=folder, max_files_per_trigger=1)
+    exp = demand_hotspots_for_requests(spark, tiny_dir)
+    assert got.count() == exp.count()
+    assert got.exceptAll(exp).count() == 0
+    rejects = spark.read.parquet(os.path.join(folder, "rejects")).select("request_id")
+    assert rejects.count() + got.select("request_id").distinct().count() == len(rows)
+
+
+def test_scoring_copies_across_batches(spark, tiny_dir, feed_dir):
+    from zonecast.operators import logistic
+    from zonecast.operators.features import surcharge_features
+    from zonecast.plans.surcharge import scored_rows
+
+    data, schema, target, chunks = feed_dir
+    for i, chunk in enumerate(chunks):
+        write_chunk(spark, schema, target, i, chunk)
+    os.symlink(os.path.join(tiny_dir, "surcharge_weights.parquet"), os.path.join(data, "surcharge_weights.parquet"))
+    got = streams.streaming_surcharge_scoring(spark, data, folder=os.path.join(data, "score"), max_files_per_trigger=1)
+    model = logistic.model_rows(logistic.named_model(read_table(spark, tiny_dir, "surcharge_weights"), "no_intercept_v1"))
+    exp = scored_rows(surcharge_features(read_table(spark, tiny_dir, "trip_records")), model)
+    assert got.count() == got.select("trip_id").distinct().count() == exp.count()
+    assert got.exceptAll(exp).count() == 0
