@@ -92,17 +92,18 @@ def demand_features(raw: DataFrame, partitions: int | None = None, keep: tuple[s
             *keep,
         )
         .where(F.col("pickup_ts").isNotNull())
-        .select(
-            "trip_id",
-            "lon",
-            "lat",
-            fractional_hour("pickup_ts").alias("hours"),
-            weekday_name("pickup_ts").alias("weekday"),
-            time_slot("pickup_ts").alias("slot"),
-            *keep,
-        )
     )
-    return one_per_trip(rows, partitions=partitions)
+    # Deduplicate while every carried column is fixed-width (a hash aggregate,
+    # no sort), then derive the features, the weekday name among them.
+    return one_per_trip(rows, partitions=partitions).select(
+        "trip_id",
+        "lon",
+        "lat",
+        fractional_hour("pickup_ts").alias("hours"),
+        weekday_name("pickup_ts").alias("weekday"),
+        time_slot("pickup_ts").alias("slot"),
+        *keep,
+    )
 
 
 def surcharge_features(raw: DataFrame) -> DataFrame:
