@@ -67,13 +67,18 @@ def load_trip_records(spark: SparkSession, data_dir: str, output: str | None = N
     Returns the clean table as written.
     """
     raw = read_table(spark, data_dir, FEED)
-    rows = feat.canonical_trips(raw).withColumn(
-        "reason",
-        F.when(F.col("pickup_ts").isNull(), F.lit("bad_pickup_time")).when(
-            F.col("lon").isNull() | F.col("lat").isNull(), F.lit("missing_coordinate")
-        ),
+    # Deduplicate the fixed-width canonical columns (a hash aggregate), then
+    # derive the quarantine reason from them.
+    one = (
+        feat.one_per_trip(feat.canonical_trips(raw))
+        .withColumn(
+            "reason",
+            F.when(F.col("pickup_ts").isNull(), F.lit("bad_pickup_time")).when(
+                F.col("lon").isNull() | F.col("lat").isNull(), F.lit("missing_coordinate")
+            ),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    one = feat.one_per_trip(rows).persist(StorageLevel.MEMORY_AND_DISK)
     base = output or work_path(spark, "trips_loaded", fingerprint(data_dir.rstrip("/")))
     try:
         one.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
