@@ -363,8 +363,9 @@ def demand_hotspots_for_requests(
 def demand_heatmap(spark: SparkSession, data_dir: str, alpha: float = ALPHA, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
     """For every (slot, weekday): best zone, its centroid, score, cell trips and share."""
     m = zone_model(spark, data_dir, k, rounds)
-    best = bayes.predicted_zone(bayes.best_zones(bayes.score_zones(m.counts, m.k, alpha)))
-    scores = bayes.score_zones(m.counts, m.k, alpha).withColumnRenamed("zone", "predicted")
+    all_scores = bayes.score_zones(m.counts, m.k, alpha)
+    best = bayes.predicted_zone(bayes.best_zones(all_scores))
+    scores = all_scores.withColumnRenamed("zone", "predicted")
     # Centroids (k rows), cell totals (84 rows) and the cube (k x 84 rows) are bounded by the model.
     cent = F.broadcast(kmeans.centroids_frame(spark, m.centroids).withColumnRenamed("zone", "predicted"))
     cells = F.broadcast(m.counts.groupBy("slot", "weekday").agg(F.sum("n").alias("cell_trips")))
