@@ -282,6 +282,7 @@ def top_zones(scores: DataFrame, by: Sequence[str] = ("slot", "weekday"), k: int
 
 def hotspots(scores: DataFrame, top_k: int = 3) -> DataFrame:
     """Zones ranked within one request: rank, zone, score, best; rows with rank <= top_k or best."""
+    # One request's k rows: the window without partitions runs over a table bounded by k.
     w = Window.orderBy(F.col("score").desc(), F.col("zone").asc())
     ranked = scores.select(
         F.row_number().over(w).cast("int").alias("rank"),
