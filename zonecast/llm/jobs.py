@@ -6,8 +6,9 @@ Every job takes ``(spark, data_dir)`` and returns its full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonecast.llm import quality_ledger
+from zonecast.llm import mixture_shards, quality_ledger, snapshot_collapse
 from zonecast.sources.workspace import table_path
 
 
@@ -18,3 +19,26 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, rule bits and verdict of every document, to decide what enters a corpus."""
     return quality_ledger.quality_report(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, each with the corpus's mixture of sources.
+
+    ``law`` names what the placement guarantees. Growing to another number of
+    shards places everything anew, so ``grown_shard`` is null.
+    """
+    placed = mixture_shards.mixture_shards(_table(spark, data_dir, "documents"), n_shards=24)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations without those that a longer one continues, rendered for training."""
+    return snapshot_collapse.render_maximal(_table(spark, data_dir, "conversations"))
