@@ -5,11 +5,13 @@ Every job takes ``(spark, data_dir)`` and returns its full result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import mixture_shards, quality_ledger, snapshot_collapse
-from zonecast.sources.workspace import table_path
+from zonecast.llm import curve_packing, mixture_shards, quality_ledger, snapshot_collapse, wavelet_tokens
+from zonecast.sources.workspace import table_path, work_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged conversations without those that a longer one continues, rendered for training."""
     return snapshot_collapse.render_maximal(_table(spark, data_dir, "conversations"))
+
+
+def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tokenized corpus as wavelet-matrix shards and report each document as read back from them."""
+    path = work_path(spark, "token-shards", uuid.uuid4().hex)
+    wavelet_tokens.write_shards(_table(spark, data_dir, "documents"), path, end_id=2)
+    return wavelet_tokens.read_documents(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, related documents next to each other."""
+    return curve_packing.pack_along_curve(_table(spark, data_dir, "documents"), length=2048, end_id=1)
