@@ -10,7 +10,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import curve_packing, mixture_shards, quality_ledger, snapshot_collapse, wavelet_tokens
+from zonecast.llm import (
+    benchmark_search,
+    curve_packing,
+    mixture_shards,
+    quality_ledger,
+    snapshot_collapse,
+    wavelet_tokens,
+)
 from zonecast.sources.workspace import table_path, work_path
 
 
@@ -56,3 +63,9 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, related documents next to each other."""
     return curve_packing.pack_along_curve(_table(spark, data_dir, "documents"), length=2048, end_id=1)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat passages of the benchmark, how much of them, and of which items."""
+    documents, items = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return benchmark_search.contamination_report(documents, items)
