@@ -14,6 +14,7 @@ from zonecast.llm import (
     benchmark_search,
     curve_packing,
     mixture_shards,
+    prefix_tree_join,
     quality_ledger,
     snapshot_collapse,
     wavelet_tokens,
@@ -69,3 +70,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat passages of the benchmark, how much of them, and of which items."""
     documents, items = (_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return benchmark_search.contamination_report(documents, items)
+
+
+def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, linked by three quarters of their five-word shingles."""
+    return prefix_tree_join.near_duplicates(_table(spark, data_dir, "documents"))
