@@ -14,6 +14,7 @@ from zonecast.llm import (
     benchmark_search,
     curve_packing,
     mixture_shards,
+    passage_dedup,
     prefix_tree_join,
     quality_ledger,
     snapshot_collapse,
@@ -75,3 +76,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, linked by three quarters of their five-word shingles."""
     return prefix_tree_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that the corpus holds elsewhere too."""
+    return passage_dedup.repeat_report(_table(spark, data_dir, "documents"))
