@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm import (
     benchmark_search,
+    chunk_dedup,
     curve_packing,
     mixture_shards,
     passage_dedup,
@@ -81,3 +82,16 @@ def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 400 bytes or more that the corpus holds elsewhere too."""
     return passage_dedup.repeat_report(_table(spark, data_dir, "documents"))
+
+
+def copied_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that an earlier document has, and how many bytes that took away."""
+    cut = chunk_dedup.without_copied_chunks(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

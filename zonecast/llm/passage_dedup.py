@@ -26,21 +26,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.columns import pinned
 from zonecast.llm.shingles import RangeHashes
+from zonecast.llm.spans import SPANS, cut_spans, document_key
 from zonecast.llm.suffix_arrays import repeated_starts
 
 LENGTH = 400
 KEY_BYTES = 48
-TEXT_BYTES = 1 << 20
 SHARD_BYTES = 3 << 20
 SHARD_STRETCHES = 4000
 
-SPANS = "array<struct<start: int, end: int>>"
-
 
 def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every place the place of the smallest of the next ``width`` hashes, the first if several are."""
@@ -69,14 +67,6 @@ def text_stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np
     return starts, counts, hashes[keys[starts]], digests
 
 
-def _identity() -> list[Column]:
-    """Two numbers that tell documents apart, also those with a null or repeated id."""
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"),
-        F.xxhash64(F.isnull("doc_id"), F.coalesce("text", F.lit(""))).alias("mark"),
-    ]
-
-
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +86,7 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
                     ["doc", "mark", "start", "n", "key", "digest"],
                 )
 
-    rows = docs.select(*_identity(), "text")
+    rows = docs.select(*document_key(), "text")
     return rows.mapInArrow(find, "doc long, mark long, start int, n int, key long, digest long")
 
 
@@ -189,7 +179,7 @@ def _merged_runs(found: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc``, ``mark`` (see ``_identity``) and ``spans``: byte ranges of repeats, which may overlap."""
+    """``doc``, ``mark`` (see ``document_key``) and ``spans``: byte ranges of repeats, which may overlap."""
     found = _stretches(docs, length)
     often = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
     shared = pinned(found.join(often.select("key"), "key"))
@@ -204,7 +194,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.encode("text", "utf-8")
     pieces = (
         docs.where(F.octet_length("text") >= length)
-        .select(*_identity(), "text")
+        .select(*document_key(), "text")
         .join(wanted, ["doc", "mark"])
         .withColumn("piece", F.substring(text, F.col("start") + 1, F.col("n") + (length - 1)))
         .dropDuplicates(["key", "digest"])
@@ -221,43 +211,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return partly.union(whole).groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _union(spans: list[dict[str, int]] | None) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The columns of ``docs`` and ``removed`` (disjoint byte ranges) and ``kept``, the bytes that stay.
 
     Null text counts as empty. Repeated rows repeat each other's text, so all of
     them lose it if it has ``length`` bytes. Texts shorter than that stay whole.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed, kept = [], []
-            texts = batch.column("text").cast(pa.binary())
-            for text, spans in zip(texts, batch.column("spans").to_pylist(), strict=True):
-                text = text.as_py() or b""
-                ranges = _union(spans)
-                edges = [0, *(x for r in ranges for x in r), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                removed.append([{"start": a, "end": b} for a, b in ranges])
-            rest = [c for c, n in zip(batch.columns, batch.schema.names, strict=True) if n != "spans"]
-            names = [n for n in batch.schema.names if n != "spans"]
-            kind = batch.schema.field("spans").type
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(removed, kind), pa.array(kept, pa.binary())], [*names, "removed", "kept"])
-
-    own = docs.columns
-    keyed = docs.select(*own, *_identity())
-    joined = keyed.join(repeated_spans(docs, length), ["doc", "mark"], "left").select(*own, "spans")
-    schema = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    return joined.mapInArrow(cut, f"{schema}, removed {SPANS}, kept binary")
+    return cut_spans(docs, repeated_spans(docs, length))
 
 
 def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
