@@ -15,6 +15,7 @@ from zonecast.llm import (
     chunk_dedup,
     curve_packing,
     mixture_shards,
+    page_wrappers,
     passage_dedup,
     prefix_tree_join,
     quality_ledger,
@@ -95,3 +96,9 @@ def copied_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    texts = page_wrappers.extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
