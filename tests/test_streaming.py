@@ -136,3 +136,51 @@ def test_scoring_copies_across_batches(spark, tiny_dir, feed_dir):
     exp = scored_rows(surcharge_features(read_table(spark, tiny_dir, "trip_records")), model)
     assert got.count() == got.select("trip_id").distinct().count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+@pytest.fixture()
+def odd_feed(spark, odd_dir, scratch):
+    """The odd feed in four files in its own row order, which is far from arrival order."""
+    schema, target, chunks = arriving_copy(spark, odd_dir, scratch, 4)
+    for name in ("surcharge_weights", "demand_requests"):
+        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    return scratch, schema, target, chunks
+
+
+@pytest.mark.parametrize("job", ["trip_dedup", "hourly_pickups", "late_trip_quarantine", "surcharge_scoring"])
+def test_no_trip_is_lost_out_of_order(spark, odd_dir, odd_feed, job):
+    data, schema, target, chunks = odd_feed
+    stream = getattr(streams, f"streaming_{job}")
+    folder = os.path.join(data, "run")
+    for i in (0, 1):
+        write_chunk(spark, schema, target, i, chunks[i])
+    stream(spark, data, folder=folder, max_files_per_trigger=1)
+    for i in (2, 3):
+        write_chunk(spark, schema, target, i, chunks[i])
+    got = stream(spark, data, folder=folder, max_files_per_trigger=1)
+    # One batch over the whole feed has nothing to compare with, so it cannot lose a trip.
+    whole = stream(spark, odd_dir, folder=os.path.join(data, "whole"))
+    assert got.count() == whole.count() > 0
+    assert got.exceptAll(whole).count() == 0
+    if job == "trip_dedup":
+        assert got.count() == read_table(spark, odd_dir, "trip_records").select("trip_id").distinct().count()
+
+
+def test_totals_replace_old_counts(spark, tiny_dir, feed_dir, monkeypatch):
+    data, schema, target, chunks = feed_dir
+    monkeypatch.setattr(streams, "COUNTS_PER_TOTAL", 2)
+    for i, chunk in enumerate(chunks):
+        write_chunk(spark, schema, target, i, chunk)
+    got = streams.streaming_hourly_pickups(spark, data, folder=os.path.join(data, "run"), max_files_per_trigger=1)
+    whole = streams.streaming_hourly_pickups(spark, tiny_dir, folder=os.path.join(data, "whole"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+    assert os.path.isdir(os.path.join(data, "run", "totals", "batch_id=3"))
+
+
+def test_replaced_file_raises(spark, tiny_dir, feed_dir):
+    data, schema, target, chunks = feed_dir
+    write_chunk(spark, schema, target, 0, chunks[0])
+    streams.streaming_trip_dedup(spark, data, folder=os.path.join(data, "run"))
+    write_chunk(spark, schema, target, 0, chunks[1])
+    with pytest.raises(ValueError, match="replaced"):
+        streams.streaming_trip_dedup(spark, data, folder=os.path.join(data, "run"))

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from zonecast.functions.time import WEEKDAY_NAMES
 
@@ -311,18 +312,21 @@ def busiest_zone_log(
     zones with trips take part; the lowest zone wins ties. Columns: zone, log_score.
     """
     _check_alpha(alpha)
-    sizes = zoned.agg(
-        F.count(F.lit(1)).alias("N"),
-        F.count_distinct("weekday").alias("vw"),
-        F.count_distinct("hours").alias("vh"),
-    ).first()
-    total, vw, vh = int(sizes["N"]), float(sizes["vw"]), float(sizes["vh"])
-    a = F.lit(float(alpha))
-    per_zone = zoned.groupBy("zone").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("weekday") == F.lit(weekday)).cast("long")).alias("n_w"),
-        F.sum((F.col("hours") == F.lit(float(hours))).cast("long")).alias("n_h"),
+    # One pass labels and counts the trips; everything else follows from the cells.
+    cells = zoned.groupBy("zone", "weekday", "hours").agg(F.count(F.lit(1)).alias("c"))
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = cells.agg(F.sum("c").alias("N"), F.count_distinct("weekday").alias("vw"), F.count_distinct("hours").alias("vh"))
+    per_zone = cells.groupBy("zone").agg(
+        F.sum("c").alias("n"),
+        F.sum(F.when(F.col("weekday") == F.lit(weekday), F.col("c")).otherwise(0)).alias("n_w"),
+        F.sum(F.when(F.col("hours") == F.lit(float(hours)), F.col("c")).otherwise(0)).alias("n_h"),
     )
+    found, zones = sizes.first(), per_zone.collect()
+    cells.unpersist()
+    total, vw, vh = int(found["N"] or 0), float(found["vw"]), float(found["vh"])
+    a = F.lit(float(alpha))
+    # One row per zone.
+    per_zone = zoned.sparkSession.createDataFrame(zones, per_zone.schema)
     log_score = (
         F.ln(F.col("n") / F.lit(float(total)))
         + F.ln((F.col("n_w") + a) / (F.col("n") + a * F.lit(vw)))

@@ -12,9 +12,9 @@ Arrow batches: a task finds nearest centroids with NumPy and emits ``k`` rows
 of partial sums (count, sum of lat, sum of lon, squared error, moved points),
 so what moves per round is ``k`` rows per partition whatever the data size,
 and a hot pickup point (a taxi stand) is summed inside its task like any
-other. Partial rows are merged on the driver while ``k x partitions`` is
-small, else by a shuffle that returns only ``k`` rows. The centroids are the
-whole loop state, so a round can be recorded and a stopped fit resumed exactly.
+other. Partial rows are merged by zone in Spark, so ``k`` rows return, and
+coordinates are summed exactly, so the number of partitions and the order of
+rows cannot change a centroid. The centroids are the whole loop state, so a round can be recorded and a stopped fit resumed exactly.
 
 The NumPy kernel replaces a native ``transform`` over a centroid array because
 higher-order functions are interpreted per element: measured on 177k points
@@ -35,14 +35,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
+from zonecast.sources.stored import read_if_present
+
 Centroids = list[tuple[int, float, float]]
 
 PARTIALS_SCHEMA = T.StructType(
     [
         T.StructField("zone", T.LongType()),
         T.StructField("n", T.LongType()),
-        T.StructField("sum_lat", T.DoubleType()),
-        T.StructField("sum_lon", T.DoubleType()),
+        T.StructField("sum_lat", T.LongType()),
+        T.StructField("sum_lon", T.LongType()),
         T.StructField("sse", T.DoubleType()),
         T.StructField("moved", T.LongType()),
     ]
@@ -120,7 +122,7 @@ def _kernels(centroids: Centroids, previous: Centroids | None = None):
     if previous is not None:
         plat = np.array([c[1] for c in previous], dtype=np.float64)
         plon = np.array([c[2] for c in previous], dtype=np.float64)
-    block = _BLOCK
+    block, unit = _BLOCK, float(DEGREE_UNITS)
 
     def nearest(lat, lon, a, o):
         dlat = lat[:, None] - a[None, :]
@@ -134,8 +136,8 @@ def _kernels(centroids: Centroids, previous: Centroids | None = None):
 
     def partials(batches):
         n = np.zeros(k, dtype=np.int64)
-        s_lat = np.zeros(k)
-        s_lon = np.zeros(k)
+        s_lat = np.zeros(k, dtype=np.int64)
+        s_lon = np.zeros(k, dtype=np.int64)
         sse = np.zeros(k)
         moved = np.zeros(k, dtype=np.int64)
         for batch in batches:
@@ -145,8 +147,8 @@ def _kernels(centroids: Centroids, previous: Centroids | None = None):
                 lon = lon_all[start : start + block]
                 idx, d2 = nearest(lat, lon, clat, clon)
                 n += np.bincount(idx, minlength=k)
-                s_lat += np.bincount(idx, weights=lat, minlength=k)
-                s_lon += np.bincount(idx, weights=lon, minlength=k)
+                s_lat += np.bincount(idx, weights=np.rint(lat * unit), minlength=k).astype(np.int64)
+                s_lon += np.bincount(idx, weights=np.rint(lon * unit), minlength=k).astype(np.int64)
                 sse += np.bincount(idx, weights=d2, minlength=k)
                 if plat is not None:
                     pidx, _ = nearest(lat, lon, plat, plon)
@@ -199,15 +201,16 @@ def attach_zones(trips: DataFrame, assignments: DataFrame, key: str = "trip_id")
     return trips.join(assignments.select(key, "zone"), key, "inner")
 
 
-# Above this many partial rows (k zones x partitions) a round merges its
-# partial sums with a shuffle instead of on the driver.
-DRIVER_MERGE_LIMIT = 200_000
+# Coordinates are summed as whole multiples of this part of a degree (about a
+# tenth of a millimetre), so sums are exact and no order of rows, partitions or
+# resumed rounds can change a centroid.
+DEGREE_UNITS = 1 << 30
 
 
 def lloyd_partials(points: DataFrame, centroids: Centroids, previous: Centroids | None = None) -> DataFrame:
     """Per-zone sums for one assignment pass: zone, n, sum_lat, sum_lon, sse, moved.
 
-    One row per zone and partition; ``sse`` sums squared distances to the
+    One row per zone and partition; coordinate sums are in ``DEGREE_UNITS``; ``sse`` sums squared distances to the
     nearest centroid; ``moved`` counts points whose nearest zone under
     ``previous`` differs (0 without it). Rows with a null coordinate are not
     points and are skipped.
@@ -217,35 +220,24 @@ def lloyd_partials(points: DataFrame, centroids: Centroids, previous: Centroids
     return pts.mapInArrow(partials, PARTIALS_SCHEMA)
 
 
-def merged_partials(
-    points: DataFrame, centroids: Centroids, previous: Centroids | None = None, partitions: int | None = None
-) -> list:
-    """The ``k`` per-zone sums of one pass, merged across partitions.
+def merged_partials(points: DataFrame, centroids: Centroids, previous: Centroids | None = None) -> list:
+    """The ``k`` per-zone sums of one pass: zone, n, sum_lat, sum_lon, sse, moved.
 
-    Partial rows number ``k`` per partition. While that is small they are
-    summed on the driver, which saves a shuffle stage per round; past
-    ``DRIVER_MERGE_LIMIT`` they are merged by a ``groupBy`` so the driver
-    still receives only ``k`` rows.
+    Every partition sends ``k`` rows, which are merged by zone in Spark, so the
+    driver receives ``k`` rows whatever the size of the feed.
     """
-    partial = lloyd_partials(points, centroids, previous)
-    if partitions is None:
-        partitions = points.rdd.getNumPartitions()
-    if len(centroids) * partitions <= DRIVER_MERGE_LIMIT:
-        totals: dict[int, list] = {}
-        for r in partial.collect():
-            t = totals.setdefault(int(r["zone"]), [0, 0.0, 0.0, 0.0, 0])
-            t[0] += int(r["n"])
-            t[1] += float(r["sum_lat"])
-            t[2] += float(r["sum_lon"])
-            t[3] += float(r["sse"])
-            t[4] += int(r["moved"])
-        return [(z, *v) for z, v in sorted(totals.items())]
+    exact = lambda c: F.sum(F.col(c).cast("decimal(38,0)")).alias(c)
     rows = (
-        partial.groupBy("zone")
-        .agg(F.sum("n"), F.sum("sum_lat"), F.sum("sum_lon"), F.sum("sse"), F.sum("moved"))
+        lloyd_partials(points, centroids, previous)
+        .groupBy("zone")
+        .agg(F.sum("n").alias("n"), exact("sum_lat"), exact("sum_lon"), F.sum("sse").alias("sse"), F.sum("moved").alias("moved"))
         .collect()
     )
-    return [(int(r[0]), int(r[1]), float(r[2]), float(r[3]), float(r[4]), int(r[5])) for r in rows]
+    degrees = lambda x: int(x) / DEGREE_UNITS
+    return sorted(
+        (int(r["zone"]), int(r["n"]), degrees(r["sum_lat"]), degrees(r["sum_lon"]), float(r["sse"]), int(r["moved"]))
+        for r in rows
+    )
 
 
 @dataclass
@@ -258,10 +250,8 @@ class RoundStats:
     moved: int | None
 
 
-def _run_pass(
-    points: DataFrame, centroids: Centroids, previous: Centroids | None, partitions: int | None = None
-) -> RoundStats:
-    rows = merged_partials(points, centroids, previous, partitions)
+def _run_pass(points: DataFrame, centroids: Centroids, previous: Centroids | None) -> RoundStats:
+    rows = merged_partials(points, centroids, previous)
     counts = {z: n for z, n, _, _, _, _ in rows}
     sums = {z: (a, o) for z, _, a, o, _, _ in rows}
     objective = float(sum(e for _, _, _, _, e, _ in rows))
@@ -317,9 +307,8 @@ class RoundStore:
         self.path = path
 
     def last(self, k: int) -> tuple[int, Centroids] | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception:
+        df = read_if_present(self.spark, self.path, "round int, zone bigint, lat double, lon double")
+        if df is None:
             return None
         done = df.groupBy("round").agg(F.count_distinct("zone").alias("z")).where(F.col("z") == k)
         best = done.agg(F.max("round").alias("r")).first()
@@ -368,7 +357,6 @@ def fit_kmeans(
     # and lon); otherwise the two columns are cached for the loop.
     own_cache = not points.is_cached
     cached = pts.persist(StorageLevel.MEMORY_AND_DISK) if own_cache else pts
-    partitions = cached.rdd.getNumPartitions()
     try:
         current: Centroids = list(seeds)
         previous: Centroids | None = None
@@ -383,7 +371,7 @@ def fit_kmeans(
         for r in range(start, rounds):
             if stop_after is not None and r >= stop_after:
                 return KMeansFit(current, rounds_run)
-            stats = _run_pass(cached, current, previous if track_history else None, partitions)
+            stats = _run_pass(cached, current, previous if track_history else None)
             if track_history:
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)
                 history.append((r, stats.objective, empty, stats.moved))
@@ -400,7 +388,7 @@ def fit_kmeans(
                 break
         fit = KMeansFit(current, rounds_run)
         if count_final or track_history:
-            stats = _run_pass(cached, current, previous if track_history else None, partitions)
+            stats = _run_pass(cached, current, previous if track_history else None)
             fit.n_points = stats.counts
             if track_history:
                 empty = k - sum(1 for z, _, _ in current if stats.counts.get(z, 0) > 0)

@@ -31,19 +31,19 @@ def approx_distinct_points(points: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _local_summary(capacity: int):
-    """Per-task Misra-Gries summary: at most ``capacity`` (lon, lat, c) rows."""
+    """Per-task Misra-Gries summary: at most ``capacity`` (lon, lat, c) rows, also while it is made."""
 
     def fn(frames):
         acc = None
         for pdf in frames:
             counts = pdf.groupby(["lon", "lat"], sort=False).size()
             acc = counts if acc is None else acc.add(counts, fill_value=0)
+            if len(acc) > capacity:
+                # Subtract the (capacity + 1)-th largest count and keep the positives.
+                cut = acc.nlargest(capacity + 1).iloc[-1]
+                acc = acc[acc > cut] - cut
         if acc is None or acc.empty:
             return
-        if len(acc) > capacity:
-            # Subtract the (capacity + 1)-th largest count and keep the positives.
-            cut = acc.nlargest(capacity + 1).iloc[-1]
-            acc = acc[acc > cut] - cut
         out = acc.reset_index()
         out.columns = ["lon", "lat", "c"]
         yield out.astype({"c": "int64"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +16,32 @@ K_ZONES = 80
 ROUNDS = 30
 ALPHA = 5.0
 
+# Cached tables of a session, oldest first: two for each of the last few jobs.
+MOST_KEPT = 8
+_KEPT: dict[str, deque[DataFrame]] = {}
 
-def partitions_for(spark: SparkSession, source: DataFrame | None = None) -> int:
-    """Partitions for tables that iterative jobs scan many times.
 
-    At least one per core. Beyond that, the configured shuffle partitions,
-    but no more than the scan partitions of the source (which grow with its
-    size): a cluster sized for its data keeps partitions small enough to
-    cache and scan thirty times, and small inputs are not split into hundreds
-    of near-empty tasks per round.
+def kept(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Cache ``df`` in place of what the previous job of the session cached here.
+
+    Jobs return lazy results that still read these tables, so a table is
+    released when the fourth job after it begins; a result read later than that
+    is computed from its source again.
     """
-    cores = max(int(spark.sparkContext.defaultParallelism), 1)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    if source is not None:
-        shuffle = min(shuffle, source.rdd.getNumPartitions())
-    return max(cores, shuffle)
+    session = _KEPT.setdefault(spark.sparkContext.applicationId, deque())
+    while len(session) >= MOST_KEPT:
+        session.popleft().unpersist()
+    session.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+    return df
 
 
-def usable_trips(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
+def usable_trips(spark: SparkSession, data_dir: str, table: str = "trip_records", keep: tuple[str, ...] = ()) -> DataFrame:
     """Demand features of the trip feed, one row per usable trip, cached.
 
-    Hash-partitioned by trip_id into one partition per core: the deduplication
-    and every later pass reuse that layout.
+    The deduplication's shuffle decides the partitions, whose size adaptive
+    execution fits to the data.
     """
-    raw = read_table(spark, data_dir, table)
-    return demand_features(raw, partitions=partitions_for(spark, raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    return kept(spark, demand_features(read_table(spark, data_dir, table), keep=keep))
 
 
 @dataclass
@@ -69,11 +71,12 @@ def build_zone_model(
     """
     if seeds is None:
         seeds = kmeans.first_k_seeds(trips, k)
-    fit = kmeans.fit_kmeans(trips, seeds, rounds=rounds, until_fixed_point=True, count_final=False)
+    fit = kmeans.fit_kmeans(trips, seeds, rounds=rounds, count_final=False)
     # Zoned trips are one Arrow pass over the cached trips; only the count
     # cube (at most k x 84 rows) is cached, so the trips are held once.
     zoned = kmeans.assign_zones(trips, fit.centroids)
-    counts = bayes.demand_counts(zoned).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = kmeans.assign_zones(trips.select("lat", "lon", "slot", "weekday"), fit.centroids)
+    counts = kept(trips.sparkSession, bayes.demand_counts(cells))
     return ZoneModel(trips, fit, zoned, counts, len(seeds))
 
 

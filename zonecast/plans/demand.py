@@ -8,9 +8,8 @@ parsed pickup time, both pickup coordinates, one row per trip_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from zonecast.functions.time import normalize_weekday
 from zonecast.operators import bayes, kmeans
@@ -20,13 +19,13 @@ from zonecast.plans.common import (
     K_ZONES,
     ROUNDS,
     build_zone_model,
-    partitions_for,
     usable_trips,
     zone_model,
 )
 from zonecast.sources.sinks import write_partitioned
+from zonecast.sources.stored import files_version, read_if_present
 from zonecast.sources.tables import read_table
-from zonecast.sources.workspace import fingerprint, work_path
+from zonecast.sources.workspace import fingerprint, table_path, work_path
 
 
 # ---------------------------------------------------------------- zone fitting
@@ -69,12 +68,13 @@ def fit_zones(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int
     """
     trips = usable_trips(spark, data_dir)
     seeds = kmeans.first_k_seeds(trips, k)
-    return kmeans.fit_kmeans(trips, seeds, rounds=rounds, until_fixed_point=True).frame(spark)
+    return kmeans.fit_kmeans(trips, seeds, rounds=rounds).frame(spark)
 
 
 def zone_fit_store(spark: SparkSession, data_dir: str, k: int, rounds: int, run: str | None = None) -> kmeans.RoundStore:
     """Where a resumable zone fit of this feed records its rounds."""
-    key = fingerprint(data_dir.rstrip("/"), "trip_records", k, rounds, run)
+    source = table_path(data_dir, "trip_records")
+    key = fingerprint(source, files_version(spark, source), k, rounds, run)
     return kmeans.RoundStore(spark, work_path(spark, "zone_fits", key))
 
 
@@ -143,10 +143,8 @@ def demand_requests_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     its own group. Needs no zone model.
     """
     requests = read_table(spark, data_dir, "demand_requests")
-    usable, _ = usable_requests(requests)
-    flagged = requests.join(usable.select("request_id", F.lit(True).alias("ok")), "request_id", "left")
-    ok = F.coalesce(F.col("ok"), F.lit(False))
-    return flagged.groupBy("channel", F.col("slot").cast("int").alias("slot")).agg(
+    ok = answerable()
+    return requests.groupBy("channel", F.col("slot").cast("int").alias("slot")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(ok.cast("long")).alias("n_answered"),
         F.sum((~ok).cast("long")).alias("n_rejected"),
@@ -273,13 +271,12 @@ def top_zones(
 def trips_in_zone(spark: SparkSession, data_dir: str, zone: int = 1, slot: int = 10, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
     """The zoned trips of one zone in one slot, selected with bound parameters."""
     m = zone_model(spark, data_dir, k, rounds)
-    # The DataFrame is passed in, so no session-wide view name is taken; the
-    # zone and slot are bound as typed parameters, never spliced into the text.
-    return spark.sql(
-        "SELECT * FROM {zoned_trips} WHERE zone = :zone AND slot = :slot",
-        args={"zone": int(zone), "slot": int(slot)},
-        zoned_trips=m.zoned,
-    )
+    # The DataFrames are passed in, so no session-wide view name is taken; zone
+    # and slot are bound as typed parameters, never spliced into the text. Only
+    # trips of the slot are labelled with their zone.
+    in_slot = spark.sql("SELECT * FROM {trips} WHERE slot = :slot", args={"slot": int(slot)}, trips=m.trips)
+    zoned = kmeans.assign_zones(in_slot, m.centroids)
+    return spark.sql("SELECT * FROM {zoned_trips} WHERE zone = :zone", args={"zone": int(zone)}, zoned_trips=zoned)
 
 
 def demand_hotspots(
@@ -313,6 +310,11 @@ def demand_hotspots(
     )
 
 
+def answerable() -> Column:
+    """Whether a request names a slot from 1 to 12 and a weekday."""
+    return F.coalesce(F.col("slot").between(1, 12), F.lit(False)) & normalize_weekday("weekday").isNotNull()
+
+
 def usable_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split requests into usable ones (slot 1..12, a weekday name) and rejects.
 
@@ -320,13 +322,12 @@ def usable_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     is rejected when its slot is missing or out of range or its weekday is not
     a full English weekday name. Returns (usable, rejected request_ids).
     """
-    norm = requests.select(
+    usable = requests.where(answerable()).select(
         "request_id",
         F.col("slot").cast("int").alias("slot"),
         normalize_weekday("weekday").alias("weekday"),
     )
-    ok = F.col("slot").between(1, 12) & F.col("weekday").isNotNull()
-    return norm.where(ok), norm.where(~F.coalesce(ok, F.lit(False))).select("request_id")
+    return usable, requests.where(~answerable()).select("request_id")
 
 
 def answer_requests(requests: DataFrame, top: DataFrame) -> DataFrame:
@@ -411,10 +412,7 @@ def zone_surcharge_mix(spark: SparkSession, data_dir: str, k: int = K_ZONES, rou
     The label is carried with the demand features, so labelling trips with
     zones needs no join back to the feed.
     """
-    raw = read_table(spark, data_dir, "trip_records")
-    trips = demand_features(raw, partitions=partitions_for(spark, raw), keep=("improvement_surcharge",)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    trips = usable_trips(spark, data_dir, keep=("improvement_surcharge",))
     m = build_zone_model(trips, k, rounds)
     mix = m.zoned.groupBy("zone", F.col("improvement_surcharge").alias("surcharge")).agg(
         F.count(F.lit(1)).alias("n_trips")
@@ -429,10 +427,13 @@ def zone_surcharge_mix(spark: SparkSession, data_dir: str, k: int = K_ZONES, rou
 
 # ---------------------------------------------------------------- stored model
 
+MODEL_COUNTS = "zone bigint, feature string, value string, n bigint"
+
 
 def demand_model_path(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> str:
     """Folder of the stored demand model of a feed (``centroids/`` and ``counts/``)."""
-    return work_path(spark, "demand_models", fingerprint(data_dir.rstrip("/"), k, rounds))
+    source = table_path(data_dir, "trip_records")
+    return work_path(spark, "demand_models", fingerprint(source, files_version(spark, source), k, rounds))
 
 
 def model_table(m) -> DataFrame:
@@ -447,31 +448,36 @@ def model_table(m) -> DataFrame:
     return zones.unionByName(bayes.zone_feature_counts(m.counts))
 
 
-def demand_model_tables(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
+def demand_model_tables(
+    spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS, path: str | None = None
+) -> DataFrame:
     """Fit once and store the demand model: centroid table and count table.
 
     Later requests are answered from the stored tables without refitting
     zones or rescanning trips. Returns the stored count table.
     """
+    path = path or demand_model_path(spark, data_dir, k, rounds)
     m = zone_model(spark, data_dir, k, rounds)
-    path = demand_model_path(spark, data_dir, k, rounds)
     kmeans.centroids_frame(spark, m.centroids).coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
     model_table(m).coalesce(1).write.mode("overwrite").parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/counts")
 
 
-def load_demand_model(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """(centroids, counts) of the stored model, building and storing it if absent."""
-    path = demand_model_path(spark, data_dir, k, rounds)
-    try:
-        cent = spark.read.parquet(f"{path}/centroids")
-        counts = spark.read.parquet(f"{path}/counts")
-        if counts.where(F.col("feature") == "zone").limit(1).count() == 0:
-            raise FileNotFoundError(path)
-    except Exception:
-        counts = demand_model_tables(spark, data_dir, k, rounds)
-        cent = spark.read.parquet(f"{path}/centroids")
-    return cent, counts
+def load_demand_model(
+    spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS, path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(centroids, counts) of the stored model, building and storing it if absent.
+
+    ``path`` names a stored model to use as it is; by default it is the one of
+    the feed's present files, so a feed that changed gets a new model. Only a
+    missing model is built; a model that cannot be read raises.
+    """
+    path = path or demand_model_path(spark, data_dir, k, rounds)
+    # The counts are written last.
+    counts = read_if_present(spark, f"{path}/counts", MODEL_COUNTS)
+    if counts is None or counts.isEmpty():
+        counts = demand_model_tables(spark, data_dir, k, rounds, path)
+    return spark.read.parquet(f"{path}/centroids"), counts
 
 
 def top_zones_from_model(counts: DataFrame, k: int, alpha: float = ALPHA, top_k: int = 3) -> DataFrame:

@@ -19,11 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from zonecast.operators import bayes, kmeans, split
 from zonecast.operators.features import demand_features
-from zonecast.plans.common import ALPHA, K_ZONES, ROUNDS, ZoneModel, build_zone_model, partitions_for
+from zonecast.plans.common import ALPHA, K_ZONES, ROUNDS, ZoneModel, build_zone_model, kept
 from zonecast.sources.tables import read_table
 
 TRAIN_FRACTION = 0.8
@@ -52,10 +51,10 @@ def prepare(
     """Split the feed, fit zones on training trips and label the holdout trips."""
     raw = read_table(spark, data_dir, "trip_records")
     parts = split.holdout_split(raw, "trip_id", train_fraction, holdout_fraction)
-    train = demand_features(parts.train, partitions=partitions_for(spark, raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = kept(spark, demand_features(parts.train))
     model = build_zone_model(train, k, rounds)
     hold = demand_features(parts.holdout)
-    hold_zoned = kmeans.assign_zones(hold, model.centroids).persist(StorageLevel.MEMORY_AND_DISK)
+    hold_zoned = kept(spark, kmeans.assign_zones(hold, model.centroids))
     return DemandEvaluation(model, hold_zoned, parts)
 
 

@@ -58,7 +58,8 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Write ``df`` as Parquet partitioned by ``by``, replacing what was there.
 
-    Spark sorts each task's rows by the partition columns before writing, so a
-    task keeps one file open at a time whatever the number of partitions.
+    Rows are first rebalanced by the partition columns: a small cell is one
+    file, and Spark splits a large one by its size, so the number of files
+    follows the data rather than the number of tasks.
     """
-    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)

@@ -6,11 +6,11 @@ folder; started again, it continues from the checkpoint, so no record is lost
 or written twice. ``availableNow`` processes what has arrived and stops,
 which suits scheduled runs; pass ``trigger`` for a long-running stream.
 
-Re-sent copies of a record arrive later with the same ``received_at``.
-Deduplication keys on (trip_id, arrival time) with a watermark on arrival
-time, so its state is bounded: a copy either meets its original in state or
-is older than the watermark and dropped as late. Arrival times are nearly in
-file order, so the watermark delay only has to cover that small disorder.
+Re-sent copies of a record carry the ``received_at`` of the first one, however
+late they come. Every deduplicating job therefore keeps the trip ids it has
+passed on by arrival day, and a batch is compared with the days it touches:
+nothing is dropped for being late, and no state is held in memory. What a batch
+itself recorded is ignored, so a batch that is replayed gives the same rows.
 Event-time columns for watermarks are the wall-clock value read as UTC, so
 no session time zone or daylight-saving rule moves them.
 
@@ -22,6 +22,7 @@ replayed after a failure, which keeps them exactly-once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,17 @@ from pyspark.sql.streaming import DataStreamReader
 from zonecast.functions.time import fractional_hour, parse_trip_time, time_slot, weekday_name
 from zonecast.operators import bayes, kmeans, logistic
 from zonecast.plans.common import ALPHA, K_ZONES, ROUNDS
-from zonecast.plans.demand import answer_requests, load_demand_model, usable_requests
+from zonecast.plans.demand import answer_requests, demand_model_path, load_demand_model, usable_requests
 from zonecast.plans.surcharge import scored_rows
 from zonecast.sources.schemas import DEMAND_REQUESTS, TRIP_RECORDS
+from zonecast.sources.stored import input_files, read_if_present
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import fingerprint, table_path, work_path
 
-DEDUP_DELAY = "1 hour"
+# Files per batch: bounds what a first run over a long backlog handles at once.
+FILES_PER_BATCH = 64
+# After this many batches their running counts are summed up in one table.
+COUNTS_PER_TOTAL = 100
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -53,24 +58,12 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files at ``path`` with a declared schema."""
-    reader: DataStreamReader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader: DataStreamReader = spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_path(path))
 
 
-def dedupe_arrivals(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Pass each trip once: drop copies that arrive later with the same received_at."""
-    return (
-        records.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(["trip_id", "_arrival"])
-        .drop("_arrival")
-    )
-
-
 class StreamRun:
     """Folders of one streaming job on one input: checkpoint and sinks."""
 
@@ -86,22 +79,88 @@ class StreamRun:
     def checkpoint(self) -> str:
         return self.path("checkpoint")
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        return df.drop("batch_id") if "batch_id" in df.columns else df
 
-
-def _run(writer, trigger: dict | None):
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+def _run(run: StreamRun, stream: DataFrame, write: Callable[[DataFrame, int], None], trigger: dict | None):
+    """Start ``stream`` with a batch function; without ``trigger`` process what is there and stop."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
     if trigger is None:
         query.awaitTermination()
     return query
 
 
+def check_unchanged(run: StreamRun, source: str) -> None:
+    """Raise if a file that the stream has seen was replaced; a stream reads each file once.
+
+    Files seen at the start of a run are recorded with their size and time.
+    """
+    now = input_files(run.spark, source)
+    seen = read_if_present(run.spark, run.path("files"), "file string, length long, modified long, batch_id long")
+    if seen is not None:
+        old = seen.select("file", F.col("length").alias("was"), F.col("modified").alias("then"))
+        changed = now.join(old, "file").where("length != was OR modified != then").first()
+        if changed is not None:
+            raise ValueError(f"{changed['file']} was replaced after the stream had read it; start a new run folder")
+        now = now.join(old, "file", "left_anti")
+    now.write.mode("append").parquet(run.path("files"))
+
+
+def new_trips(run: StreamRun, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The trips of a batch that no earlier batch had, one row each; records their ids."""
+    day = F.coalesce(F.col("received_at").cast("date").cast("string"), F.lit("none"))
+    rows = batch.dropDuplicates(["trip_id"]).withColumn("arrival_day", day)
+    seen = read_if_present(run.spark, run.path("seen"), "trip_id long, batch_id long, arrival_day string")
+    if seen is not None:
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        earlier = seen.where(F.col("arrival_day").isin(days) & (F.col("batch_id") < batch_id)).select("trip_id")
+        known = earlier.withColumnRenamed("trip_id", "known")
+        rows = rows.join(known, F.col("trip_id").eqNullSafe(F.col("known")), "left_anti")
+    rows = rows.persist()
+    ids = rows.select("trip_id", "arrival_day")
+    ids.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{run.path('seen')}/batch_id={batch_id}")
+    return rows.drop("arrival_day")
+
+
+def _trip_writer(run: StreamRun, split: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """Batch function that writes outputs over a batch's new trips to <name>/batch_id=<id>."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        trips = new_trips(run, batch, batch_id)
+        try:
+            for name, select in split.items():
+                select(trips).write.mode("overwrite").parquet(f"{run.path(name)}/batch_id={batch_id}")
+        finally:
+            trips.unpersist()
+
+    return write
+
+
+def _count_writer(run: StreamRun, count: Callable[[DataFrame], DataFrame], schema: str) -> Callable[[DataFrame, int], None]:
+    """Batch function that writes the counts of a batch's new trips, and now and then their totals."""
+    write_counts = _trip_writer(run, {"counts": count})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_counts(batch, batch_id)
+        if batch_id % COUNTS_PER_TOTAL == COUNTS_PER_TOTAL - 1:
+            total = _total_counts(run, schema, batch_id)
+            total.coalesce(1).write.mode("overwrite").parquet(f"{run.path('totals')}/batch_id={batch_id}")
+
+    return write
+
+
+def _total_counts(run: StreamRun, schema: str, before: int | None = None) -> DataFrame:
+    """Counts summed over all batches: the last totals (of batches before ``before``) and what came after them."""
+    counts = _read(run, "counts", f"{schema}, batch_id long")
+    totals = _read(run, "totals", f"{schema}, batch_id long")
+    if before is not None:
+        totals = totals.where(F.col("batch_id") < before)
+    last = totals.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        counts = counts.where(F.col("batch_id") > last).unionByName(totals.where(F.col("batch_id") == last))
+    keys = [c.split()[0] for c in schema.split(", ")][:-1]
+    return counts.groupBy(*keys).agg(F.sum("n_trips").alias("n_trips"))
+
+
 def _batch_writer(run: StreamRun, split: dict):
     """foreachBatch function writing each named output to <name>/batch_id=<id>."""
 
@@ -116,41 +175,43 @@ def _batch_writer(run: StreamRun, split: dict):
     return write
 
 
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def _read(run: StreamRun, name: str, schema: str) -> DataFrame:
+    """A sink of the run; without rows if no batch has written it yet."""
+    found = read_if_present(run.spark, run.path(name), schema)
+    if found is None:
+        return run.spark.createDataFrame([], schema)
+    # Partition folders add a batch_id column, which only some readers ask for.
+    return found.select(*[column.split()[0] for column in schema.split(", ")])
 
 
-def _read_or_empty(run: StreamRun, name: str, schema: str) -> DataFrame:
-    try:
-        return run.read(name)
-    except Exception:
-        return _empty(run.spark, schema)
+def _model_of_run(run: StreamRun, data_dir: str, k: int, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """The demand model a stream started with: a restart keeps it even if the feed has grown."""
+    noted = read_if_present(run.spark, run.path("model"), "path string")
+    path = demand_model_path(run.spark, data_dir, k, rounds) if noted is None else noted.first()["path"]
+    model = load_demand_model(run.spark, data_dir, k, rounds, path)
+    if noted is None:
+        run.spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(run.path("model"))
+    return model
 
 
 # ---------------------------------------------------------------- jobs
 
 
 def streaming_trip_dedup(
-    spark: SparkSession, data_dir: str, folder: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Pass each trip of the feed on once; later copies never reach the sink."""
     source = table_path(data_dir, "trip_records")
     run = StreamRun(spark, "trip_dedup", source, folder)
-    cols = ["trip_id", "lpep_pickup_datetime", "pickup_longitude", "pickup_latitude", "improvement_surcharge", "received_at"]
-    stream = dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)).select(*cols)
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", run.checkpoint)
-        .option("path", run.path("sink"))
-    )
-    _run(writer, trigger)
-    return _read_or_empty(
-        run,
-        "sink",
+    check_unchanged(run, source)
+    schema = (
         "trip_id bigint, lpep_pickup_datetime string, pickup_longitude double, pickup_latitude double, "
-        "improvement_surcharge double, received_at timestamp_ntz",
+        "improvement_surcharge double, received_at timestamp_ntz"
     )
+    columns = [c.split()[0] for c in schema.split(", ")]
+    stream = read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger).select(*columns)
+    _run(run, stream, _trip_writer(run, {"sink": lambda trips: trips}), trigger)
+    return _read(run, "sink", schema)
 
 
 def _usable(stream: DataFrame) -> DataFrame:
@@ -174,13 +235,6 @@ def _usable(stream: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(run: StreamRun, name: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(run.path(name))
-
-    return write
-
-
 def streaming_zone_demand_counts(
     spark: SparkSession,
     data_dir: str,
@@ -188,28 +242,26 @@ def streaming_zone_demand_counts(
     rounds: int = ROUNDS,
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Running trips per (zone, slot, weekday) with a stored, fixed zone model.
 
-    Late store-and-forward records count in their own pickup slot and weekday;
-    the aggregation has no event-time window, so nothing is late for it.
+    Late store-and-forward records count in their own pickup slot and weekday.
+    Each batch stores the counts of its new trips; reading sums them.
     """
-    cent, _ = load_demand_model(spark, data_dir, k, rounds)
-    centroids = kmeans.collect_centroids(cent)
     source = table_path(data_dir, "trip_records")
     run = StreamRun(spark, "zone_demand_counts", source, folder, (k, rounds))
-    trips = _usable(dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)))
-    counts = kmeans.assign_zones(trips, centroids).groupBy("zone", "slot", "weekday").agg(
-        F.count(F.lit(1)).alias("n_trips")
-    )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(run, "counts"))
-        .option("checkpointLocation", run.checkpoint)
-    )
-    _run(writer, trigger)
-    return _read_or_empty(run, "counts", "zone bigint, slot int, weekday string, n_trips bigint")
+    check_unchanged(run, source)
+    centroids = kmeans.collect_centroids(_model_of_run(run, data_dir, k, rounds)[0])
+
+    def count(trips: DataFrame) -> DataFrame:
+        zoned = kmeans.assign_zones(_usable(trips), centroids)
+        return zoned.groupBy("zone", "slot", "weekday").agg(F.count(F.lit(1)).alias("n_trips"))
+
+    schema = "zone bigint, slot int, weekday string, n_trips bigint"
+    stream = read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)
+    _run(run, stream, _count_writer(run, count, schema), trigger)
+    return _total_counts(run, schema)
 
 
 def streaming_surcharge_scoring(
@@ -218,14 +270,16 @@ def streaming_surcharge_scoring(
     model_name: str = "no_intercept_v1",
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score each arriving trip with a given model; unparsable pickups go to rejects."""
     model = logistic.model_rows(logistic.named_model(read_table(spark, data_dir, "surcharge_weights"), model_name))
     source = table_path(data_dir, "trip_records")
     run = StreamRun(spark, f"surcharge_scoring_{model_name}", source, folder)
-    rows = dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)).select(
+    check_unchanged(run, source)
+    rows = read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger).select(
         "trip_id",
+        "received_at",
         F.col("improvement_surcharge").alias("label"),
         F.col("pickup_longitude").alias("lon"),
         F.col("pickup_latitude").alias("lat"),
@@ -240,12 +294,8 @@ def streaming_surcharge_scoring(
     def rejects(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("pickup_ts").isNull()).select("trip_id", "lpep_pickup_datetime")
 
-    writer = (
-        rows.writeStream.foreachBatch(_batch_writer(run, {"sink": scored, "rejects": rejects}))
-        .option("checkpointLocation", run.checkpoint)
-    )
-    _run(writer, trigger)
-    return _read_or_empty(run, "sink", "trip_id bigint, actual double, predicted double, correct boolean")
+    _run(run, rows, _trip_writer(run, {"sink": scored, "rejects": rejects}), trigger)
+    return _read(run, "sink", "trip_id bigint, actual double, predicted double, correct boolean")
 
 
 def streaming_late_trip_quarantine(
@@ -254,7 +304,7 @@ def streaming_late_trip_quarantine(
     late_after_minutes: float = 60.0,
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Flag records that reach the feed more than an hour after the trip ended.
 
@@ -265,17 +315,17 @@ def streaming_late_trip_quarantine(
     run = StreamRun(spark, "late_trip_quarantine", source, folder, (float(late_after_minutes),))
     dropoff = parse_trip_time("lpep_dropoff_datetime")
     delay = F.timestamp_diff("MICROSECOND", dropoff, F.col("received_at")) / F.lit(60_000_000.0)
-    rows = dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)).select(
-        "trip_id", "store_and_fwd_flag", delay.alias("delay_minutes")
+    check_unchanged(run, source)
+    rows = read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger).select(
+        "trip_id", "received_at", "store_and_fwd_flag", delay.alias("delay_minutes")
     ).withColumn("late", F.coalesce(F.col("delay_minutes") > F.lit(float(late_after_minutes)), F.lit(False)))
-    writer = (
-        rows.writeStream.foreachBatch(
-            _batch_writer(run, {"quarantine": lambda b: b.where("late"), "sink": lambda b: b.where("NOT late")})
-        ).option("checkpointLocation", run.checkpoint)
-    )
-    _run(writer, trigger)
+    outputs = {
+        "quarantine": lambda trips: trips.where("late").drop("received_at"),
+        "sink": lambda trips: trips.where("NOT late").drop("received_at"),
+    }
+    _run(run, rows, _trip_writer(run, outputs), trigger)
     schema = "trip_id bigint, store_and_fwd_flag string, delay_minutes double, late boolean"
-    return _read_or_empty(run, "sink", schema).unionByName(_read_or_empty(run, "quarantine", schema))
+    return _read(run, "sink", schema).unionByName(_read(run, "quarantine", schema))
 
 
 def streaming_hourly_pickups(
@@ -283,25 +333,21 @@ def streaming_hourly_pickups(
     data_dir: str,
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Trips per pickup hour; late records update the hour they belong to, however late."""
     source = table_path(data_dir, "trip_records")
     run = StreamRun(spark, "hourly_pickups", source, folder)
-    ts = parse_trip_time("lpep_pickup_datetime")
-    rows = dedupe_arrivals(read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)).select(
-        "trip_id", ts.alias("pickup_ts")
-    ).where(F.col("pickup_ts").isNotNull())
-    counts = rows.groupBy(F.window("pickup_ts", "1 hour").start.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_trips")
-    )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(run, "hours"))
-        .option("checkpointLocation", run.checkpoint)
-    )
-    _run(writer, trigger)
-    return _read_or_empty(run, "hours", "hour_start timestamp_ntz, n_trips bigint")
+    check_unchanged(run, source)
+
+    def count(trips: DataFrame) -> DataFrame:
+        hours = trips.select(parse_trip_time("lpep_pickup_datetime").alias("pickup_ts")).where("pickup_ts IS NOT NULL")
+        return hours.groupBy(F.window("pickup_ts", "1 hour").start.alias("hour_start")).agg(F.count(F.lit(1)).alias("n_trips"))
+
+    schema = "hour_start timestamp_ntz, n_trips bigint"
+    stream = read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger)
+    _run(run, stream, _count_writer(run, count, schema), trigger)
+    return _total_counts(run, schema)
 
 
 def streaming_hourly_pickups_watermark(
@@ -310,7 +356,7 @@ def streaming_hourly_pickups_watermark(
     delay: str = "2 hours",
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Hourly pickup counts with a watermark on pickup time.
 
@@ -341,8 +387,10 @@ def streaming_hourly_pickups_watermark(
         .option("checkpointLocation", run.checkpoint)
         .option("path", run.path("sink"))
     )
-    _run(writer, trigger)
-    return _read_or_empty(run, "sink", "hour_start timestamp_ntz, n_trips bigint")
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        query.awaitTermination()
+    return _read(run, "sink", "hour_start timestamp_ntz, n_trips bigint")
 
 
 def streaming_demand_request_answers(
@@ -354,7 +402,7 @@ def streaming_demand_request_answers(
     top_k: int = 3,
     folder: str | None = None,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer demand requests as they arrive from the stored demand model.
 
@@ -362,12 +410,13 @@ def streaming_demand_request_answers(
     (slot, weekday) are at most 84 x top_k rows and are joined to each batch
     by broadcast. Unusable requests go to the ``rejects`` sink.
     """
-    _, counts = load_demand_model(spark, data_dir, k, rounds)
+    source = table_path(data_dir, "demand_requests")
+    run = StreamRun(spark, "demand_request_answers", source, folder, (float(alpha), k, rounds, top_k))
+    check_unchanged(run, source)
+    _, counts = _model_of_run(run, data_dir, k, rounds)
     n_zones = int(counts.where(F.col("feature") == "zone").count())
     top_rows = bayes.top_zones(bayes.score_zones(bayes.marginals_from_table(counts), n_zones, alpha), k=top_k).collect()
     top = spark.createDataFrame(top_rows, "slot int, weekday string, rank int, zone bigint, score double, best boolean")
-    source = table_path(data_dir, "demand_requests")
-    run = StreamRun(spark, "demand_request_answers", source, folder, (float(alpha), k, rounds, top_k))
     requests = read_stream(spark, source, DEMAND_REQUESTS, max_files_per_trigger)
 
     def answers(batch: DataFrame) -> DataFrame:
@@ -376,9 +425,5 @@ def streaming_demand_request_answers(
     def rejects(batch: DataFrame) -> DataFrame:
         return usable_requests(batch)[1]
 
-    writer = (
-        requests.writeStream.foreachBatch(_batch_writer(run, {"sink": answers, "rejects": rejects}))
-        .option("checkpointLocation", run.checkpoint)
-    )
-    _run(writer, trigger)
-    return _read_or_empty(run, "sink", "request_id bigint, rank int, zone bigint, score double, best boolean")
+    _run(run, requests, _batch_writer(run, {"sink": answers, "rejects": rejects}), trigger)
+    return _read(run, "sink", "request_id bigint, rank int, zone bigint, score double, best boolean")
