@@ -225,3 +225,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage."""
+    found = benchmark_occurrences(docs, items, window).where(F.size("spans") > 0)
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")

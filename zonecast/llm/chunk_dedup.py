@@ -91,10 +91,11 @@ def without_copied_chunks(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFr
     keeps what the first of them keeps. Text repeated inside a document goes too.
     """
     chunks = _chunks(docs)
-    often = chunks.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest")
+    # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent chunk.
+    often = pinned(chunks.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest"))
     shared = pinned(chunks.join(often, "digest"))
     place = F.struct("doc", "mark", "start")
-    firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
+    firsts = pinned(shared.groupBy("digest").agg(F.min(place).alias("first")))
     later = shared.join(firsts, "digest").where(place != F.col("first"))
     spans = later.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return cut_spans(docs, spans, least_run)

@@ -35,7 +35,7 @@ from zonecast.llm.spans import SPANS, cut_spans, document_key
 from zonecast.llm.suffix_arrays import repeated_starts
 
 LENGTH = 400
-KEY_BYTES = 48
+KEY_BYTES = 200
 SHARD_BYTES = 3 << 20
 SHARD_STRETCHES = 4000
 
@@ -181,12 +181,13 @@ def _merged_runs(found: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc``, ``mark`` (see ``document_key``) and ``spans``: byte ranges of repeats, which may overlap."""
     found = _stretches(docs, length)
-    often = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    shared = pinned(found.join(often.select("key"), "key"))
+    # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent key.
+    often = pinned(found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
+    shared = pinned(found.join(often, "key"))
 
     at = F.struct("doc", "mark", "start", "n")
-    distinct = shared.groupBy("key", "digest").agg(F.count("*").alias("times"), F.min(at).alias("at"))
-    kinds = distinct.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    distinct = pinned(shared.groupBy("key", "digest").agg(F.count("*").alias("times"), F.min(at).alias("at")))
+    kinds = pinned(distinct.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     shards = F.ceil(F.col("kinds") / SHARD_STRETCHES)
     wanted = distinct.join(kinds, "key").select(
         "key", "digest", shards.alias("shards"), F.pmod("digest", shards).alias("share"), "at.*"
@@ -231,3 +232,20 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted again.
+
+    Characters that a cut splits go entirely. Documents that had text and have
+    none left are dropped.
+    """
+    # Halves of characters, which the cast leaves in place, become replacement characters first.
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = without_repeats(docs, length)
+    changed = F.size("removed") > 0
+    text = F.when(changed, rest).otherwise(F.col("text"))
+    kept = cut.where(~changed | (F.trim(rest) != "")).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"]))
+    return kept.select(*docs.columns)

@@ -5,14 +5,14 @@ the sets' intersection is at least ``LEAST_PERCENT`` of their union.
 
 All sets are kept in one global order, rare n-grams first. Similar sets then
 share one of their first ``n/4 + 1`` n-grams, so only these are compared between
-documents. Pairs that share too few of them cannot reach the threshold and are
-dropped; for the rest, the sets to be compared with one document are stored in
+documents, and a pair counts only if enough n-grams follow the shared one. For
+the pairs that are left, the sets to be compared with one document are stored in
 a prefix tree. Walking it counts the overlap of a common beginning once for all
 sets below, and leaves a subtree as soon as the n-grams that remain cannot make
 up what is missing.
 
 Large groups of copies never meet in one task. Equal sets are one row from the
-start. Documents that share an n-gram are first compared with the smallest id
+start. Documents that share an n-gram are first compared with a few leaders
 among them only, which joins nearly all copies of a text; every pair that this
 leaves in different groups is compared after that, so no link is lost.
 """
@@ -25,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from zonecast.llm.columns import pinned
 from zonecast.llm.components import connected_components
@@ -37,8 +38,12 @@ LEAST_PERCENT = 75
 TEXT_BYTES = 2 << 20
 
 # The n-gram frequencies are estimated in a table of fixed size, whatever the corpus.
-SLOT_BITS = 21
+SLOT_BITS = 20
 PART_BITS = 15
+# About how many of the documents with one n-gram are compared with all others first.
+LEADERS = 64
+# So is the table that tells tasks which documents to compare.
+FILTER_BITS = 24
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -86,11 +91,11 @@ def _ordered(hashes: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return np.unique(rank << np.uint64(58) | hashes >> np.uint64(6))
 
 
-def ngram_sets(docs: DataFrame, ranks: Broadcast, whole: bool) -> DataFrame:
+def first_keys(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     """``doc_id``, ``n`` (set size), the digest ``set_a``, ``set_b`` of the set, and ``keys``.
 
-    ``keys`` has the set's first keys in the global order, those that a similar
-    set must share one of, or with ``whole`` all of them as one binary value.
+    ``keys`` are the set's first keys in the global order, one of which every
+    similar set has among its own.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,27 +103,44 @@ def ngram_sets(docs: DataFrame, ranks: Broadcast, whole: bool) -> DataFrame:
         for batch, hashes in _text_batches(batches):
             keys = [_ordered(h, digits) for h in hashes]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(k) for k in keys), np.int64).reshape(-1, 2)
-            if whole:
-                values = pa.array([k.tobytes() for k in keys], pa.binary())
-            else:
-                firsts = [k[: len(k) - -(-LEAST_PERCENT * len(k) // 100) + 1] for k in keys]
-                ends = np.cumsum([0, *map(len, firsts)])
-                values = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate(firsts or [np.zeros(0, np.uint64)]).view(np.int64))
-                )
+            firsts = [k[: len(k) - -(-LEAST_PERCENT * len(k) // 100) + 1] for k in keys]
+            ends = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
+            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
+            columns = [[len(k) for k in keys], digests[:, 0], digests[:, 1]]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).cast(pa.int64()),
-                    pa.array([len(k) for k in keys], pa.int64()),
-                    pa.array(digests[:, 0]),
-                    pa.array(digests[:, 1]),
-                    values,
-                ],
+                [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns], pa.ListArray.from_arrays(ends, values)],
                 ["doc_id", "n", "set_a", "set_b", "keys"],
             )
 
-    kind = "binary" if whole else "array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id long, n long, set_a long, set_b long, keys {kind}")
+    schema = "doc_id long, n long, set_a long, set_b long, keys array<long>"
+    return docs.select("doc_id", "text").mapInArrow(sets, schema)
+
+
+def whole_sets(docs: DataFrame, ranks: Broadcast, pairs: DataFrame) -> DataFrame:
+    """``doc`` and ``keys``, the whole set in order, of documents in ``pairs``, and perhaps of a few more.
+
+    Which documents are meant goes to the tasks as a table of bits of fixed
+    size, so no text is shuffled. More pairs than it can tell apart only make
+    the result larger.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(slot("doc").alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    wanted = docs.sparkSession.sparkContext.broadcast(table.tobytes())
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digits = np.frombuffer(ranks.value, np.uint8)
+        bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8), bitorder="little").view(bool)
+        chosen = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
+        for batch, hashes in _text_batches(b for b in chosen if b.num_rows):
+            keys = pa.array([_ordered(h, digits).tobytes() for h in hashes], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys], ["doc", "keys"])
+
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.withColumn("slot", slot("doc_id")).mapInArrow(sets, "doc long, keys binary").dropDuplicates(["doc"])
 
 
 def least_overlap(n_a, n_b):
@@ -178,22 +200,24 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([c.take(pa.array(hits, pa.int64())) for c in batch.columns[:2]], ["a", "b"])
 
+    sets = pinned(sets)
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("keys").alias(f"keys_{name}"))
     both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
     return both.select("a", "b", "keys_a", "keys_b").mapInArrow(compare, "a long, b long")
 
 
-def _possible(n_a: Column, n_b: Column, common: Column) -> Column:
-    """Whether sets that share ``common`` of their first keys can link.
+def _candidates(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of documents that share a key and may link.
 
-    The set whose first keys end sooner in the global order has all but
-    ``n - overlap`` of them in the other, and there among the first ones.
+    The first key that two similar sets share leaves enough keys behind it in
+    both. Keys of many documents come late in the order, so this spares most
+    pairs of those.
     """
-    larger, smaller = F.greatest(n_a, n_b), F.least(n_a, n_b)
-    overlap = F.ceil(LEAST_PERCENT * (n_a + n_b) / (100 + LEAST_PERCENT))
-    return (100 * smaller >= LEAST_PERCENT * larger) & (
-        common >= overlap - F.ceil(LEAST_PERCENT * larger / 100) + 1
-    )
+    other = others.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("group").alias("group_b"))
+    need = F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
+    enough = (F.col("at") <= F.col("n") - need) & (F.col("at_b") <= F.col("n_b") - need)
+    pairs = rows.join(other, "key").where((F.col("group") != F.col("group_b")) & enough)
+    return pinned(pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,50 +227,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is a null id. Repeated rows each come back once per row.
     """
     ranks = frequency_ranks(docs)
-    firsts = pinned(ngram_sets(docs, ranks, whole=False))
+    firsts = pinned(first_keys(docs, ranks))
     same = ["set_a", "set_b"]
     classes = firsts.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
     of_class = classes.where("doc is not null").select("doc").join(
         firsts.select(F.col("doc_id").alias("doc"), "n", "keys"), "doc"
     )
-    keys = of_class.select("doc", "n", F.explode("keys").alias("key"))
-    leaders = keys.groupBy("key").agg(
-        F.min("doc").alias("leader"), F.max("doc").alias("last"), F.min_by("n", "doc").alias("leader_n")
-    )
-    shared = pinned(keys.join(leaders.where("leader < last").drop("last"), "key"))
-
-    active = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = pinned(ngram_sets(docs.select("doc_id", "text").join(active, "doc_id", "left_semi"), ranks, whole=True))
-    sets = sets.select(F.col("doc_id").alias("doc"), "keys").dropDuplicates(["doc"])
-
-    stars = (
-        shared.where("doc != leader")
-        .groupBy(F.col("leader").alias("a"), F.col("doc").alias("b"))
-        .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("leader_n").alias("leader_n"))
-        .where(_possible(F.col("n"), F.col("leader_n"), F.col("common")))
-    )
-    links = pinned(_linked(stars, sets))
+    keys = of_class.select("doc", "n", F.posexplode("keys").alias("at", "key"))
+    # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent key.
+    often = pinned(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"))
+    shared = pinned(keys.join(often, "key"))
+
+    # About LEADERS of the documents with a key, always the same ones; where it has fewer, all of them.
+    draw = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) * F.col("times") < LEADERS << 20
+    alone = shared.withColumn("group", F.col("doc"))
+    stars = _candidates(alone, alone.where(draw))
+    links = pinned(_linked(stars, whole_sets(docs, ranks, stars)))
     groups = connected_components(links)
 
-    # What the comparison with the leaders left apart: pairs that share a key but no group.
-    grouped = (
-        shared.select("key", "doc", "n")
+    # What the comparison with leaders left apart: pairs that share a frequent key but no group.
+    grouped = pinned(
+        shared.where(F.col("times") > LEADERS)
         .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc"))
-    )
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = pinned(grouped.join(mixed.where("low < high").select("key"), "key"))
-    other = apart.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    sizes = (100 * F.least("n", "n_b") >= LEAST_PERCENT * F.greatest("n", "n_b")) & (F.col("component") < F.col("other"))
-    crossing = (
-        apart.withColumnRenamed("doc", "a")
-        .join(other, "key")
-        .where(sizes)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("n_b").alias("n_b"))
-        .where(_possible(F.col("n"), F.col("n_b"), F.col("common")))
+        .withColumn("group", F.coalesce("component", "doc"))
     )
-    joined = connected_components(links.union(_linked(crossing, sets)))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    apart = grouped.join(pinned(mixed.where("low < high").select("key")), "key")
+    crossing = _candidates(apart, apart)
+    joined = connected_components(links.union(_linked(crossing, whole_sets(docs, ranks, crossing))))
     named = classes.join(joined, F.col("doc") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc").alias("component")
     )
@@ -255,3 +263,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce(own, F.col("doc_id")).alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest id.
+
+    Rows with a null id stay. Of rows repeated exactly one stays.
+    """
+    families = near_duplicates(docs)
+    others = families.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti")
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    numbered = kept.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), copy.alias("copy"))
+    return numbered.where("copy = 1").select("row.*")

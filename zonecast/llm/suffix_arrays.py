@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LANE = 2048
+LANE = 128
 
 
 def suffix_array(buffer: np.ndarray) -> np.ndarray:
