@@ -51,7 +51,7 @@ ASIDE_WORDS = set(
 CONTENT_WORDS = {"article", "main"}
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-HOLDS = {"article", "aside", "blockquote", "body", "dl", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "td", "th", "ul"}
+HOLDS = {"html", "article", "aside", "blockquote", "body", "dl", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "td", "th", "ul"}
 
 
 class Element:
@@ -144,7 +144,7 @@ def content_path(wrapper: list) -> list[str]:
 
     An element that names itself an article or main part is taken, the one with
     most text if there are several. Otherwise the path follows the text as long
-    as one element holds nearly all of it.
+    as one element that holds others has nearly all of it.
     """
     named: list[tuple[int, list[str]]] = []
 
@@ -160,7 +160,10 @@ def content_path(wrapper: list) -> list[str]:
         # The innermost of nested elements that hold about the same text.
         return max((p for size, p in named if size >= 0.9 * most), key=len)
     path: list[str] = []
-    while wrapper[4] and (largest := max(wrapper[4], key=lambda n: n[3]))[3] > 0.9 * wrapper[3] and not largest[2]:
+    while wrapper[4]:
+        largest = max(wrapper[4], key=lambda n: n[3])
+        if largest[0].split(".")[0] not in HOLDS or largest[2] or largest[3] <= 0.9 * wrapper[3]:
+            break
         path.append(largest[0])
         wrapper = largest
     return path

@@ -173,5 +173,5 @@ def quality_report(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
 
 def keep_passing(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     """The documents that pass a policy, with their own columns."""
-    kept = rule_ledger(docs.withColumn("judged_text", F.col("text")), "judged_text").where(passes(policy))
-    return kept.select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return rule_ledger(rows).where(passes(policy)).select("row.*")
