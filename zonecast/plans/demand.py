@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from zonecast.functions.time import normalize_weekday
 from zonecast.operators import bayes, kmeans
@@ -220,8 +221,6 @@ def zone_slot_weekday_counts(spark: SparkSession, data_dir: str, k: int = K_ZONE
 
 
 def _zone_window():
-    from pyspark.sql import Window
-
     return Window.partitionBy("zone")
 
 
@@ -425,6 +424,49 @@ def zone_surcharge_mix(spark: SparkSession, data_dir: str, k: int = K_ZONES, rou
     )
 
 
+def zone_trip_flows(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
+    """Trips from each pickup zone to each dropoff zone, to see where the demand of a zone leads.
+
+    Zones are fitted on pickups; a dropoff belongs to the nearest one, and
+    trips without a dropoff point form a group with a null dropoff_zone.
+    """
+    ends = ("dropoff_latitude", "dropoff_longitude")
+    m = build_zone_model(usable_trips(spark, data_dir, keep=ends), k, rounds)
+    both = kmeans.assign_zones(m.zoned.withColumnRenamed("zone", "pickup_zone"), m.centroids, *ends, name="dropoff_zone")
+    flows = both.groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("n_trips"))
+    # At most k + 1 rows per pickup zone.
+    of_zone = F.sum("n_trips").over(Window.partitionBy("pickup_zone"))
+    return flows.withColumn("share_of_pickups", F.col("n_trips") / of_zone)
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
+    """Dropoffs against pickups per zone, slot and weekday: where free taxis pile up or run short.
+
+    Each side counts the trips that are usable for it, in the slot and weekday
+    of its own time.
+    """
+    m = zone_model(spark, data_dir, k, rounds)
+    raw = read_table(spark, data_dir, "trip_records").select(
+        "trip_id",
+        F.col("lpep_dropoff_datetime").alias("lpep_pickup_datetime"),
+        F.col("dropoff_longitude").alias("pickup_longitude"),
+        F.col("dropoff_latitude").alias("pickup_latitude"),
+    )
+    # A dropoff is usable by the same rules as a pickup.
+    dropoffs = demand_features(raw).select("lat", "lon", "slot", "weekday")
+    ended = bayes.demand_counts(kmeans.assign_zones(dropoffs, m.centroids)).withColumnRenamed("n", "n_dropoffs")
+    both = m.counts.withColumnRenamed("n", "n_pickups").join(ended, ["zone", "slot", "weekday"], "full")
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return both.select(
+        "zone",
+        F.col("slot").cast("int").alias("slot"),
+        "weekday",
+        n("n_pickups").alias("n_pickups"),
+        n("n_dropoffs").alias("n_dropoffs"),
+        (n("n_dropoffs") - n("n_pickups")).alias("net"),
+    )
+
+
 # ---------------------------------------------------------------- stored model
 
 MODEL_COUNTS = "zone bigint, feature string, value string, n bigint"
@@ -491,8 +533,6 @@ def top_zones_from_model(counts: DataFrame, k: int, alpha: float = ALPHA, top_k:
 def slot_weekday_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable trips per (slot, weekday) cell and their share of all trips."""
     cells = _features(spark, data_dir).groupBy("slot", "weekday").agg(F.count(F.lit(1)).alias("n_trips"))
-    from pyspark.sql import Window
-
     # At most 84 cells: the global window runs in one task over a bounded table.
     total = F.sum("n_trips").over(Window.partitionBy())
     return cells.select(F.col("slot").cast("int").alias("slot"), "weekday", "n_trips", (F.col("n_trips") / total).alias("share"))

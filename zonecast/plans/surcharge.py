@@ -339,6 +339,59 @@ def surcharge_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def surcharge_margin_histogram(
+    spark: SparkSession, data_dir: str, model_name: str = "no_intercept_v1", width: float = 0.25, output: str | None = None
+) -> DataFrame:
+    """How clearly a model decides: test trips by the gap between their best and second-best margin.
+
+    gap_from is the lower end of a bin ``width`` wide; trips without margins
+    form a group with a null gap_from. Small gaps that are often wrong show
+    where the model needs other features. Every trip's gap is written to
+    ``output``, by default a folder under the work folder.
+    """
+    model = _model(spark, data_dir, model_name)
+    rows = logistic.predict_class(logistic.with_margins(surcharge_features(spark, data_dir, TEST), model), model)
+    best = F.sort_array(F.array(*[F.col(f"margin_{c.class_index}") for c in model]), asc=False)
+    scored = rows.select(
+        "trip_id",
+        (F.get(best, 0) - F.get(best, 1)).alias("gap"),
+        F.coalesce(F.col("label") == F.col("predicted"), F.lit(False)).alias("correct"),
+    )
+    path = output or work_path(spark, "surcharge_margin_gaps", fingerprint(data_dir.rstrip("/"), model_name))
+    scored.write.mode("overwrite").parquet(path)
+    gap_from = (F.floor(F.col("gap") / F.lit(width)) * F.lit(width)).cast("double").alias("gap_from")
+    return spark.read.parquet(path).groupBy(gap_from).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("correct").cast("long")).alias("n_correct")
+    )
+
+
+def repair_surcharge_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore missing and mis-keyed labels of the training trips from the parts of the fare.
+
+    implied is what the total leaves for the surcharge. It becomes the label
+    where the recorded value is null or no surcharge class and the implied one
+    is. A recorded class is never changed. The training table with the repaired
+    labels is written to ``output``, by default a folder under the work folder.
+    """
+    trips = one_per_trip(read_table(spark, data_dir, TRAIN))
+    known = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount")
+    rest = F.col("total_amount") - F.coalesce("ehail_fee", F.lit(0.0))
+    for part in known:
+        rest = rest - F.col(part)
+    # Adding 0.0 turns a rounded -0.0 into 0.0.
+    implied = F.round(rest, 2) + F.lit(0.0)
+    classes = [float(c) for c in logistic.CLASSES]
+    wrong = ~F.coalesce(F.col("improvement_surcharge").isin(classes), F.lit(False))
+    repaired = wrong & F.coalesce(F.col("implied").isin(classes), F.lit(False))
+    rows = trips.withColumn("implied", implied).withColumn("repaired", repaired)
+    rows = rows.withColumn("label", F.when(F.col("repaired"), F.col("implied")).otherwise(F.col("improvement_surcharge")))
+    path = output or work_path(spark, "surcharge_training_repaired", fingerprint(data_dir.rstrip("/")))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(
+        "trip_id", F.col("improvement_surcharge").alias("recorded"), "implied", "label", "repaired"
+    )
+
+
 def surcharge_calibration(spark: SparkSession, data_dir: str, model_name: str = "no_intercept_v1", bins: int = 10) -> DataFrame:
     """Per class of a given model: predicted probability against observed rate, by bin.
 
