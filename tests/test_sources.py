@@ -40,3 +40,36 @@ def test_partitioned_write_replaces(spark, scratch):
     back = spark.read.parquet(path)
     assert back.count() == 5
     assert sorted(d for d in os.listdir(path) if d.startswith("g=")) == ["g=0", "g=1", "g=2"]
+
+
+def test_trip_csv_columns_go_by_name(spark, tmp_path):
+    from zonecast.sources import read_trips_csv
+
+    # Made-up records; the second file has another column order and spelling.
+    (tmp_path / "2025-06.csv").write_text(
+        "VendorID,Pickup_longitude,lpep_pickup_datetime\n2,-73.9,2025-06-07 08:05:00\n1,-73.8,\n2,-73.9,2025-06-07 08:05:00\n"
+    )
+    (tmp_path / "2025-07.csv").write_text('Lpep_Pickup_Datetime,vendor_id,PickupLongitude\n" a, ""b"" ",1,-73.5\n,1,-73.8\n')
+    trips = read_trips_csv(spark, str(tmp_path)).collect()
+    found = sorted((t["trip_id"], t["vendor_id"], t["pickup_longitude"], t["lpep_pickup_datetime"]) for t in trips)
+    ids = sorted({t[0] for t in found})
+    assert [(ids.index(t[0]), *t[1:]) for t in found] == [
+        (0, 2, -73.9, "2025-06-07 08:05:00"),
+        (0, 2, -73.9, "2025-06-07 08:05:00"),
+        (1, 1, -73.8, None),
+        (1, 1, -73.8, None),
+        (2, 1, -73.5, ' a, "b" '),
+    ]
+    assert trips[0]["fare_amount"] is None
+    assert sorted(t["trip_id"] for t in read_trips_csv(spark, str(tmp_path)).collect()) == [t[0] for t in found]
+
+
+def test_files_version_follows_the_files(spark, tmp_path):
+    from zonecast.sources.stored import files_version, read_if_present
+
+    (tmp_path / "a").write_text("1")
+    first = files_version(spark, str(tmp_path))
+    assert files_version(spark, str(tmp_path)) == first
+    (tmp_path / "a").write_text("22")
+    assert files_version(spark, str(tmp_path)) != first
+    assert read_if_present(spark, str(tmp_path / "none"), "x int") is None

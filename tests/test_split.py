@@ -80,25 +80,3 @@ def test_take_rows_spreads_over_partitions(spark):
         assert split.take_rows(df, m).count() == min(m, 503)
     hot = df.where("k = 7")
     assert split.take_rows(hot, 123).count() == 123
-
-
-def test_read_trips_csv_declared_and_inferred(spark, scratch):
-    from zonecast.sources import SURCHARGE_TRIPS, read_trips_csv
-
-    # Made-up trip rows in the older CSV header style (capitalised coordinate names).
-    path = f"{scratch}/trips_csv"
-    header = [f.name for f in SURCHARGE_TRIPS.fields]
-    header[header.index("pickup_longitude")] = "Pickup_longitude"
-    header[header.index("pickup_latitude")] = "Pickup_latitude"
-    row = ["1", "2", "6/7/2025 8:05", "6/7/2025 8:20", "N", "1", "-73.9", "40.7", "-73.8", "40.6", "1", "2.5",
-           "10.0", "0.5", "0.5", "1.0", "0.0", "", "0.3", "12.3", "1", "1"]
-    import os
-
-    os.makedirs(path)
-    with open(f"{path}/part.csv", "w") as fh:
-        fh.write(",".join(header) + "\n" + ",".join(row) + "\n")
-    declared = read_trips_csv(spark, path, SURCHARGE_TRIPS).first()
-    inferred = read_trips_csv(spark, path).first()
-    assert declared["pickup_longitude"] == -73.9 and declared["improvement_surcharge"] == 0.3
-    assert declared["ehail_fee"] is None
-    assert inferred["pickup_latitude"] == 40.7

@@ -15,7 +15,8 @@ from zonecast.sources.sinks import (
     write_partitioned,
     write_prediction_lines,
 )
-from zonecast.sources.tables import read_table, read_trips_csv, register_views
+from zonecast.sources.tables import read_table, register_views
+from zonecast.sources.trip_csv import import_trip_csv, read_trips_csv
 from zonecast.sources.workspace import fingerprint, shared_root, table_path, work_path
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "TABLE_SCHEMAS",
     "TRIP_RECORDS",
     "fingerprint",
+    "import_trip_csv",
     "load_model",
     "prediction_line",
     "read_table",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from zonecast.sources.schemas import TABLE_SCHEMAS
 from zonecast.sources.workspace import table_path
@@ -22,27 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_trips_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-) -> DataFrame:
-    """Read a trip CSV with a header row.
-
-    With a schema the file is read in one pass and columns keep declared
-    types; without one Spark infers types, which costs an extra scan. Column
-    names are matched case-insensitively, so ``Pickup_longitude`` in older
-    files reads as ``pickup_longitude``.
-    """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
 def register_views(spark: SparkSession, views: dict[str, DataFrame], cache: tuple[str, ...] = ()) -> None:
     """Expose DataFrames to SQL under the given names; cache the ones named in ``cache``.
 

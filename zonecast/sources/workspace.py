@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """Base folder for everything the library writes; also sets the checkpoint dir."""
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir() is not None:
+        base = sc.getCheckpointDir()
     if not base:
         key = sc.applicationId
         base = _LOCAL_ROOTS.get(key)
