@@ -13,13 +13,13 @@ up what is missing.
 
 Large groups of copies never meet in one task. Equal sets are one row from the
 start. Documents that share an n-gram are first compared with a few leaders
-among them only, which joins nearly all copies of a text; every pair that this
-leaves in different groups is compared after that, so no link is lost.
+among them, then with more, which joins nearly all copies of a text; every pair
+that this leaves in different groups is compared last, so no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,8 @@ TEXT_BYTES = 2 << 20
 # The n-gram frequencies are estimated in a table of fixed size, whatever the corpus.
 SLOT_BITS = 20
 PART_BITS = 15
-# About how many of the documents with one n-gram are compared with all others first.
-LEADERS = 64
+# How many of the documents with one n-gram, about, are compared with all others in each round before the last.
+LEADERS = (2, 24)
 # So is the table that tells tasks which documents to compare.
 FILTER_BITS = 24
 
@@ -91,56 +91,84 @@ def _ordered(hashes: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return np.unique(rank << np.uint64(58) | hashes >> np.uint64(6))
 
 
-def first_keys(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``doc_id``, ``n`` (set size), the digest ``set_a``, ``set_b`` of the set, and ``keys``.
-
-    ``keys`` are the set's first keys in the global order, one of which every
-    similar set has among its own.
-    """
+def set_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` (set size) and the 128-bit digest ``set_a``, ``set_b`` of every document's set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digits = np.frombuffer(ranks.value, np.uint8)
         for batch, hashes in _text_batches(batches):
-            keys = [_ordered(h, digits) for h in hashes]
-            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(k) for k in keys), np.int64).reshape(-1, 2)
-            firsts = [k[: len(k) - -(-LEAST_PERCENT * len(k) // 100) + 1] for k in keys]
-            ends = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
-            values = pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64))
-            columns = [[len(k) for k in keys], digests[:, 0], digests[:, 1]]
+            distinct = [np.unique(h) for h in hashes]
+            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(d) for d in distinct), np.int64).reshape(-1, 2)
+            columns = [[len(d) for d in distinct], digests[:, 0], digests[:, 1]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns], pa.ListArray.from_arrays(ends, values)],
-                ["doc_id", "n", "set_a", "set_b", "keys"],
+                [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns]], ["doc_id", "n", "set_a", "set_b"]
             )
 
-    schema = "doc_id long, n long, set_a long, set_b long, keys array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sets, schema)
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, set_a long, set_b long")
 
 
-def whole_sets(docs: DataFrame, ranks: Broadcast, pairs: DataFrame) -> DataFrame:
-    """``doc`` and ``keys``, the whole set in order, of documents in ``pairs``, and perhaps of a few more.
-
-    Which documents are meant goes to the tasks as a table of bits of fixed
-    size, so no text is shuffled. More pairs than it can tell apart only make
-    the result larger.
-    """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(slot("doc").alias("slot"))
+def _bit_table(slots: DataFrame) -> Broadcast:
+    """A table of ``2**FILTER_BITS`` bits for the tasks, with those set that the column ``slot`` names."""
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
     words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    wanted = docs.sparkSession.sparkContext.broadcast(table.tobytes())
+    return slots.sparkSession.sparkContext.broadcast(table.tobytes())
+
+
+def _bits(table: Broadcast) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(table.value, np.uint8), bitorder="little").view(bool)
+
+
+def _sets_of(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, emit: Callable, schema: str) -> DataFrame:
+    """What ``emit`` makes of the ordered sets of the documents whose ids are in ``wanted.doc``, and of a few more.
+
+    Which documents are meant goes to the tasks as a table of bits of fixed
+    size, so no text is shuffled. More documents than it can tell apart only
+    make the result larger.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
+    chosen = _bit_table(wanted.select(slot("doc").alias("slot")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits = np.frombuffer(ranks.value, np.uint8)
-        bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8), bitorder="little").view(bool)
-        chosen = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
-        for batch, hashes in _text_batches(b for b in chosen if b.num_rows):
-            keys = pa.array([_ordered(h, digits).tobytes() for h in hashes], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys], ["doc", "keys"])
+        bits = _bits(chosen)
+        some = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
+        for batch, hashes in _text_batches(b for b in some if b.num_rows):
+            yield emit(batch.column(0), [_ordered(h, digits) for h in hashes])
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.withColumn("slot", slot("doc_id")).mapInArrow(sets, "doc long, keys binary").dropDuplicates(["doc"])
+    return rows.withColumn("slot", slot("doc_id")).mapInArrow(sets, schema)
+
+
+def first_keys(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, often: DataFrame | None = None) -> DataFrame:
+    """``doc``, ``n``, ``at``, ``key``: a set's first keys in the global order, one of which every similar set shares.
+
+    With ``often`` only the keys in that table, and a few more.
+    """
+    chosen = None if often is None else _bit_table(often.select(F.expr(f"key & {(1 << FILTER_BITS) - 1}").alias("slot")))
+
+    def emit(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(k) for k in sets], np.int64)
+        firsts = np.where(sizes > 0, sizes - -(-LEAST_PERCENT * sizes // 100) + 1, 0)
+        at = np.arange(firsts.sum()) - np.repeat(np.cumsum(firsts) - firsts, firsts)
+        keys = np.concatenate([k[:n] for k, n in zip(sets, firsts, strict=True)]).view(np.int64)
+        row = np.repeat(np.arange(len(sets)), firsts)
+        if chosen is not None:
+            some = _bits(chosen)[keys & (1 << FILTER_BITS) - 1]
+            row, at, keys = row[some], at[some], keys[some]
+        columns = [ids.take(pa.array(row)), pa.array(sizes[row]), pa.array(at), pa.array(keys)]
+        return pa.RecordBatch.from_arrays(columns, ["doc", "n", "at", "key"])
+
+    return _sets_of(docs, ranks, wanted, emit, "doc long, n long, at long, key long")
+
+
+def whole_sets(docs: DataFrame, ranks: Broadcast, pairs: DataFrame) -> DataFrame:
+    """``doc`` and ``keys``, the whole set in order as one binary value, of the documents in ``pairs``."""
+    emit = lambda ids, sets: pa.RecordBatch.from_arrays(
+        [ids, pa.array([k.tobytes() for k in sets], pa.binary())], ["doc", "keys"]
+    )
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
+    return _sets_of(docs, ranks, wanted, emit, "doc long, keys binary").dropDuplicates(["doc"])
 
 
 def least_overlap(n_a, n_b):
@@ -200,7 +228,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([c.take(pa.array(hits, pa.int64())) for c in batch.columns[:2]], ["a", "b"])
 
-    sets = pinned(sets)
+    # Both joins read the one shuffle by document that made the sets.
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("keys").alias(f"keys_{name}"))
     both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
     return both.select("a", "b", "keys_a", "keys_b").mapInArrow(compare, "a long, b long")
@@ -227,38 +255,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is a null id. Repeated rows each come back once per row.
     """
     ranks = frequency_ranks(docs)
-    firsts = pinned(first_keys(docs, ranks))
+    digests = pinned(set_digests(docs))
     same = ["set_a", "set_b"]
-    classes = firsts.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    of_class = classes.where("doc is not null").select("doc").join(
-        firsts.select(F.col("doc_id").alias("doc"), "n", "keys"), "doc"
-    )
-    keys = of_class.select("doc", "n", F.posexplode("keys").alias("at", "key"))
-    # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent key.
-    often = pinned(keys.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"))
-    shared = pinned(keys.join(often, "key"))
-
-    # About LEADERS of the documents with a key, always the same ones; where it has fewer, all of them.
-    draw = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) * F.col("times") < LEADERS << 20
-    alone = shared.withColumn("group", F.col("doc"))
-    stars = _candidates(alone, alone.where(draw))
-    links = pinned(_linked(stars, whole_sets(docs, ranks, stars)))
-    groups = connected_components(links)
-
-    # What the comparison with leaders left apart: pairs that share a frequent key but no group.
-    grouped = pinned(
-        shared.where(F.col("times") > LEADERS)
-        .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("group", F.coalesce("component", "doc"))
-    )
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    apart = grouped.join(pinned(mixed.where("low < high").select("key")), "key")
-    crossing = _candidates(apart, apart)
-    joined = connected_components(links.union(_linked(crossing, whole_sets(docs, ranks, crossing))))
-    named = classes.join(joined, F.col("doc") == F.col("node"), "left").select(
+    classes = pinned(digests.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")))
+    # The keys are not stored: hashing the text again is cheaper, and then only keys of several documents are shuffled.
+    nodes = classes.where("doc is not null")
+    often = pinned(first_keys(docs, ranks, nodes).groupBy("key").agg(F.count("*").alias("times")).where("times > 1"))
+    shared = pinned(first_keys(docs, ranks, nodes, often).join(often, "key"))
+
+    groups = links = None
+    compared = 0
+    for leaders in (*LEADERS, None):
+        # Keys of few documents are done; of the others only those whose documents are still in several groups matter.
+        rows = shared.where(F.col("times") > compared).withColumn("group", F.col("doc"))
+        if groups is not None:
+            rows = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+            rows = pinned(rows.withColumn("group", F.coalesce("component", "doc")).drop("component"))
+            mixed = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+            rows = rows.join(pinned(mixed.where("low < high").select("key")), "key")
+        # About so many of the documents with a key, always the same ones; where it has fewer, all of them.
+        draw = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) * F.col("times")
+        pairs = _candidates(rows, rows if leaders is None else rows.where(draw < leaders << 20))
+        found = pinned(_linked(pairs, whole_sets(docs, ranks, pairs)))
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        compared = leaders
+    named = classes.join(groups, F.col("doc") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc").alias("component")
     )
-    found = firsts.select("doc_id", "n", *same).join(named, same, "left")
+    found = digests.join(named, same, "left")
     own = F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component"))
     return found.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce(own, F.col("doc_id")).alias("component_id")
