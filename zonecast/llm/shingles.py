@@ -24,7 +24,7 @@ class RangeHashes:
     """64-bit hashes of any byte ranges of a buffer, each in constant time."""
 
     def __init__(self, buffer: np.ndarray) -> None:
-        size = max(1 << 20, 1 << len(buffer).bit_length())
+        size = max(1 << 21, 1 << len(buffer).bit_length())
         letters, powers, self.inverse = _tables(size)
         self.sums = np.zeros(len(buffer) + 1, np.uint64)
         np.cumsum(letters[buffer] * powers[: len(buffer)], out=self.sums[1:])
