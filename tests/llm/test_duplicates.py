@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from zonecast.llm import benchmark_search, chunk_dedup, passage_dedup, prefix_tree_join, suffix_arrays
 
 SCHEMA = "doc_id long, text string, doc string, removed int"
@@ -96,6 +97,21 @@ def test_repeated_passages_go_to_the_byte(spark):
     assert passage_dedup.repeat_report(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
 
+def test_corpus_loses_repeated_passages_of_fifty_words(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 7))) for _ in range(n))
+    long, short, wide = text(50), text(49), text(100).replace(" ", "-")
+    assert len(long) < 400 < len(wide)
+    own = [text(30) for _ in range(6)]
+    docs = [(1, f"{own[0]} {long} {own[1]}"), (2, f"{own[2]}\n{long}"), (3, f"{short} {own[3]}"), (4, f"{own[4]} {short}")]
+    docs += [(5, f"{own[5]} {wide}"), (6, wide), (7, None)]
+    kept = corpus_pipeline.cut_repeated_passages(spark, frame(spark, docs), "").collect()
+    words = {r["doc_id"]: (r["text"] or "").split() for r in kept}
+    assert words[1] == f"{own[0]} {own[1]}".split() and words[2] == own[2].split()
+    assert (words[3], words[4]) == (docs[2][1].split(), docs[3][1].split())
+    assert words[5] == own[5].split() and 6 not in words and words[7] == []
+
+
 def test_split_shards_find_the_same_repeats(spark):
     rows = [(1, i, 3, i % 3, t) for i, t in enumerate([b"abcdefgh", b"xbcdefgy", b"zzcdefgz", b"qqqqqqqq"])]
     pieces = spark.createDataFrame(rows, "key long, digest long, shards long, share long, piece binary")

@@ -17,6 +17,10 @@ dealt to shards in which equal strings are sure to meet:
    up by binary search among those of the others.
 
 Nothing is gathered but the spans of one document and the text of one shard.
+
+Passages can also be counted in words, whatever bytes these take. Every word is
+then written as a code of ``CODE_BYTES`` characters, and the same search runs over
+the codes.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ LENGTH = 400
 KEY_BYTES = 200
 SHARD_BYTES = 3 << 20
 SHARD_STRETCHES = 4000
+CODE_BYTES = 8
 
 
 def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -67,7 +72,7 @@ def text_stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np
     return starts, counts, hashes[keys[starts]], digests
 
 
-def _stretches(docs: DataFrame, length: int) -> DataFrame:
+def _stretches(rows: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
@@ -86,7 +91,6 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
                     ["doc", "mark", "start", "n", "key", "digest"],
                 )
 
-    rows = docs.select(*document_key(), "text")
     return rows.mapInArrow(find, "doc long, mark long, start int, n int, key long, digest long")
 
 
@@ -180,7 +184,12 @@ def _merged_runs(found: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc``, ``mark`` (see ``document_key``) and ``spans``: byte ranges of repeats, which may overlap."""
-    found = _stretches(docs, length)
+    return _repeats(docs.select(*document_key(), "text"), length)
+
+
+def _repeats(rows: DataFrame, length: int) -> DataFrame:
+    """``repeated_spans`` of rows with the columns ``doc``, ``mark`` and ``text``."""
+    found = _stretches(rows, length)
     # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent key.
     often = pinned(found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"))
     shared = pinned(found.join(often, "key"))
@@ -194,8 +203,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     text = F.encode("text", "utf-8")
     pieces = (
-        docs.where(F.octet_length("text") >= length)
-        .select(*document_key(), "text")
+        rows.where(F.octet_length("text") >= length)
         .join(wanted, ["doc", "mark"])
         .withColumn("piece", F.substring(text, F.col("start") + 1, F.col("n") + (length - 1)))
         .dropDuplicates(["key", "digest"])
@@ -212,6 +220,33 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return partly.union(whole).groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text, which lie between ASCII white space."""
+    buffer = np.frombuffer(text, np.uint8)
+    inside = np.concatenate([[False], (buffer != 0x20) & ((buffer < 0x09) | (buffer > 0x0D)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_codes(text: bytes) -> str:
+    """A text with each word replaced by ``CODE_BYTES`` characters that hold 48 bits of its hash."""
+    hashes = RangeHashes(np.frombuffer(text, np.uint8))(*word_places(text))
+    shifts = np.arange(CODE_BYTES, dtype=np.uint64) * np.uint64(6)
+    return ((hashes[:, None] >> shifts & np.uint64(63)) + np.uint64(0x30)).astype(np.uint8).tobytes().decode("ascii")
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """``repeated_spans`` for passages of at least ``words`` words, as ranges of the text's ``word_codes``."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [word_codes(t or b"") for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.string())], batch.schema.names)
+
+    rows = docs.select(*document_key(), "text")
+    return _repeats(rows.mapInArrow(code, "doc long, mark long, text string"), words * CODE_BYTES)
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The columns of ``docs`` and ``removed`` (disjoint byte ranges) and ``kept``, the bytes that stay.
 
@@ -234,15 +269,38 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def texts_without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_long_repeats(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """``without_repeats`` that also removes repeated passages of at least ``words`` words in fewer bytes."""
+
+    def in_bytes(text: bytes, found: list[dict] | None) -> list[dict]:
+        ranges = [s for s in found or () if not s["coded"]]
+        if coded := [s for s in found or () if s["coded"]]:
+            starts, ends = word_places(text)
+            for s in coded:
+                # A range may begin or end inside a code: only whole words count.
+                first, after = -(-s["start"] // CODE_BYTES), s["end"] // CODE_BYTES
+                if after - first >= words:
+                    ranges.append({"start": int(starts[first]), "end": int(ends[after - 1])})
+        return ranges
+
+    each = [
+        spans.select("doc", "mark", F.inline("spans")).withColumn("coded", F.lit(coded))
+        for coded, spans in ((False, repeated_spans(docs, length)), (True, repeated_word_spans(docs, words)))
+    ]
+    both = each[0].union(each[1]).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end", "coded")).alias("spans"))
+    return cut_spans(docs, both, in_bytes=in_bytes)
+
+
+def texts_without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted again.
 
+    A passage is cut if it has ``length`` bytes or, where given, ``words`` words.
     Characters that a cut splits go entirely. Documents that had text and have
     none left are dropped.
     """
     # Halves of characters, which the cast leaves in place, become replacement characters first.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = without_repeats(docs, length)
+    cut = without_repeats(docs, length) if words is None else without_long_repeats(docs, length, words)
     changed = F.size("removed") > 0
     text = F.when(changed, rest).otherwise(F.col("text"))
     kept = cut.where(~changed | (F.trim(rest) != "")).withColumn("text", text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,12 +30,16 @@ def joined_spans(spans: list[dict[str, int]] | None, least: int = 1) -> list[tup
     return [(a, b) for a, b in merged if b - a >= least]
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
+def cut_spans(
+    docs: DataFrame, spans: DataFrame, least: int = 1, in_bytes: Callable[[bytes, list[dict] | None], list[dict]] | None = None
+) -> DataFrame:
     """``docs`` with ``removed``, the joined spans of at least ``least`` bytes, and ``kept``, all other bytes.
 
     ``spans`` has the columns of ``document_key`` and ``spans``. Columns of
-    ``docs`` keep their names, also those that this function uses.
+    ``docs`` keep their names, also those that this function uses. Spans that do
+    not count bytes are turned into byte ranges of their text by ``in_bytes``.
     """
+    span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,12 +47,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
             *own, text_column, span_column = batch.columns
             for text, found in zip(text_column.cast(pa.binary()), span_column.to_pylist(), strict=True):
                 text = text.as_py() or b""
-                ranges = joined_spans(found, least)
+                ranges = joined_spans(in_bytes(text, found) if in_bytes else found, least)
                 edges = [0, *(x for r in ranges for x in r), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": a, "end": b} for a, b in ranges])
             names = [*batch.schema.names[:-2], "removed", "kept"]
-            yield pa.RecordBatch.from_arrays([*own, pa.array(removed, span_column.type), pa.array(kept, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([*own, pa.array(removed, span_type), pa.array(kept, pa.binary())], names)
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     joined = docs.select(row, *document_key()).join(spans, ["doc", "mark"], "left")
