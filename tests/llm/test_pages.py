@@ -32,6 +32,22 @@ def test_main_text_of_two_hosts(spark):
     assert pages.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_class_words_do_not_hide_the_article(spark):
+    text = "word " * 60
+    page = {
+        "body": "<body class='no-sidebar'><div class=ad>Buy</div><p>{}</p></body>",
+        "article": "<body><article class='has-comments'><p>{}</p><div id=comments>Nice</div></article></body>",
+        "div": "<body><div class=top>Top</div><div class='post with-sidebar'><p>{}</p><div class=share>Send</div></div></body>",
+        "inner": "<body><div>{0}</div><main><div class='text social'><p>{0}{0}</p></div><div class=related>More</div></main></body>",
+    }
+    rows = [(i, f"http://{h}.example/{i}", p.format(f"{text}{i} ")) for h, p in page.items() for i in range(3)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        own = f"{text}{r['page_id']}"
+        assert r["text"] == (f"{own} {own}" if "inner" in r["url"] else own)
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     one, two = (pages.page_wrapper(pages.parse(f"<body>{b}</body>")) for b in ("<h1>a</h1><p>b<p>c", "<p>d<table></table>"))
     body = pages.align(one, two)[4][0]

@@ -49,22 +49,30 @@ ASIDE_WORDS = set(
     " sponsored subscribe toolbar widget".split()
 )
 CONTENT_WORDS = {"article", "main"}
+# Elements that such words only describe, as in <body class="no-sidebar">.
+NEVER_ASIDE = {"html", "body", "main", "article"}
+# An element with such a word is no aside if it has this share of the host's text.
+ARTICLE_SHARE = 0.75
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"html", "article", "aside", "blockquote", "body", "dl", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "td", "th", "ul"}
 
 
 class Element:
-    """An element of a page: its kind, whether it is beside the article, and its children and texts in order."""
+    """An element of a page: its kind, whether it is beside the article, and its children and texts in order.
 
-    __slots__ = ("aside", "children", "kind", "tag")
+    ``named_aside`` marks those that only their class, id or role puts beside the article.
+    """
+
+    __slots__ = ("aside", "children", "kind", "named_aside", "tag")
 
     def __init__(self, tag: str, attributes: str) -> None:
         names = [a or b or c for _, a, b, c in _ATTRIBUTE.findall(attributes)] if attributes else []
         words = set(_WORD.findall(" ".join(names).lower()))
         self.tag, self.children = tag, []
         self.kind = ".".join([tag, *sorted(words)[:4]])
-        self.aside = tag in ASIDE or bool(words & ASIDE_WORDS)
+        self.aside = tag in ASIDE
+        self.named_aside = not self.aside and tag not in NEVER_ASIDE and bool(words & ASIDE_WORDS)
 
 
 def parse(page: str) -> Element:
@@ -98,7 +106,18 @@ def parse(page: str) -> Element:
     return root
 
 
+def without_asides(element: Element, articles: set[str]) -> Element:
+    """The element with all asides inside it marked, where those of the kinds in ``articles`` are none."""
+    for child in element.children:
+        if isinstance(child, Element):
+            child.aside = child.aside or (child.named_aside and child.kind not in articles)
+            without_asides(child, articles)
+    return element
+
+
 # A wrapper is [kind, optional, repeated, characters of text below, wrappers of the elements inside].
+# The kinds of elements that are asides by name end in NAMED until the text of the whole host is known.
+NAMED = "?"
 
 
 def _same_kinds(nodes: list[list]) -> list[list]:
@@ -126,7 +145,7 @@ def align(a: list, b: list) -> list:
 
 
 def page_wrapper(element: Element) -> list:
-    """The wrapper of a single page: its block elements, with the text outside asides."""
+    """The wrapper of a single page: its block elements and asides by name, with the text outside other asides."""
     inside, size = [], 0
     for child in element.children:
         if isinstance(child, str):
@@ -134,9 +153,32 @@ def page_wrapper(element: Element) -> list:
         elif not child.aside:
             below = page_wrapper(child)
             size += below[3]
-            if child.tag not in INLINE:
+            if child.tag not in INLINE or child.named_aside:
                 inside.append(below)
-    return [element.kind, False, False, size, _same_kinds(inside)]
+    return [element.kind + NAMED * element.named_aside, False, False, size, _same_kinds(inside)]
+
+
+def settled(wrapper: list) -> tuple[list, set[str]]:
+    """A host's wrapper without asides by name, and the kinds of those that stay because they hold its article."""
+    articles: set[str] = set()
+
+    def settle(node: list, whole: int) -> list:
+        if set(node[0].split(".")) & CONTENT_WORDS and 2 * node[3] > whole:
+            whole = node[3]
+        size, inside = node[3], []
+        for child in node[4]:
+            if child[0].endswith(NAMED):
+                if child[3] < ARTICLE_SHARE * whole or not child[3]:
+                    size -= child[3]
+                    continue
+                child = [child[0].removesuffix(NAMED), *child[1:]]
+                articles.add(child[0])
+            below = settle(child, whole)
+            size -= child[3] - below[3]
+            inside.append(below)
+        return [*node[:3], size, _same_kinds(inside)]
+
+    return settle(wrapper, wrapper[3]), articles
 
 
 def content_path(wrapper: list) -> list[str]:
@@ -242,13 +284,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select("page_id", "url", "html", host.alias("host"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths: dict[str | None, list[str]] = {None: []}
+        known: dict[str | None, tuple[list[str], set[str]]] = {None: ([], set())}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                if wrapper not in paths:
-                    paths[wrapper] = content_path(json.loads(wrapper))
-                texts.append(main_text(parse(page or ""), paths[wrapper]))
+                if wrapper not in known:
+                    inferred, articles = settled(json.loads(wrapper))
+                    known[wrapper] = content_path(inferred), articles
+                path, articles = known[wrapper]
+                texts.append(main_text(without_asides(parse(page or ""), articles), path))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     joined = keyed.join(host_wrappers(keyed), "host", "left").select("page_id", "url", "html", "wrapper")
