@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from zonecast.llm import page_wrappers as pages
 
 
@@ -48,6 +50,26 @@ def test_class_words_do_not_hide_the_article(spark):
         assert r["text"] == (f"{own} {own}" if "inner" in r["url"] else own)
 
 
+def test_text_of_the_template_is_left_out(spark):
+    body = "<body><article><h1>Title {0}</h1><p>{1}</p><p>Ask before you copy.</p><p>End {0}</p></article></body>"
+    rows = [(i, f"http://one.example/{i}", body.format(i, f"story {i} " * 9)) for i in range(24)]
+    # Copies of one article have all their text in common, which does not make it a template.
+    rows += [(100 + i, f"http://two.example/{i}", body.format(1, "story")) for i in range(24)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    want = {i: f"Title {i}\n\n{(f'story {i} ' * 9).strip()}\n\nEnd {i}" for i in range(24)}
+    want |= {100 + i: "Title 1\n\nstory\n\nAsk before you copy.\n\nEnd 1" for i in range(24)}
+    assert {r["page_id"]: r["text"] for r in pages.extract_main_text(table).collect()} == want
+
+
+def test_frequent_texts_outlast_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(pages, "COUNTED_TEXTS", 20)
+    digests, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for i in range(100):
+        new = np.array([7, *range(1000 + 5 * i, 1005 + 5 * i)])
+        digests, times = pages.counted_texts([digests, new], [times, np.ones(6, np.int64)])
+    assert len(digests) <= 20 and 70 <= times[digests == 7][0] <= 100
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     one, two = (pages.page_wrapper(pages.parse(f"<body>{b}</body>")) for b in ("<h1>a</h1><p>b<p>c", "<p>d<table></table>"))
     body = pages.align(one, two)[4][0]
