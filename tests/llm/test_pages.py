@@ -70,6 +70,16 @@ def test_frequent_texts_outlast_many_rare_ones(monkeypatch):
     assert len(digests) <= 20 and 70 <= times[digests == 7][0] <= 100
 
 
+def test_all_class_words_make_the_kind(spark):
+    # One class word differs from page to page.
+    page = "<body><div class='big box col row top'>{1}</div><div class='col container content flex main {0}'><p>Text {0}</p></div></body>"
+    rows = [(i, f"http://one.example/{i}", page.format(w, "menu " * 30)) for i, w in enumerate(["x", "x", "y", "z"])]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {0: "Text x", 1: "Text x", 2: "Text y", 3: "Text z"}
+    one, two = (pages.parse(f"<p class='a b c d {w}'>").children[0] for w in "ef")
+    assert one.kind != two.kind
+
+
 def test_wrapper_marks_optional_and_repeated_parts():
     one, two = (pages.page_wrapper(pages.parse(f"<body>{b}</body>")) for b in ("<h1>a</h1><p>b<p>c", "<p>d<table></table>"))
     body = pages.align(one, two)[4][0]

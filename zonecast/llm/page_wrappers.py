@@ -78,7 +78,7 @@ class Element:
         names = [a or b or c for _, a, b, c in _ATTRIBUTE.findall(attributes)] if attributes else []
         words = set(_WORD.findall(" ".join(names).lower()))
         self.tag, self.children = tag, []
-        self.kind = ".".join([tag, *sorted(words)[:4]])
+        self.kind = ".".join([tag, *sorted(words)])
         self.aside = tag in ASIDE
         self.named_aside = not self.aside and tag not in NEVER_ASIDE and bool(words & ASIDE_WORDS)
 
@@ -228,7 +228,7 @@ def located(element: Element, path: list[str]) -> list[Element]:
 
 
 def text_blocks(page: Element, path: list[str]) -> list[str]:
-    """Text blocks at the path, or of the whole page where it has no such element."""
+    """Text blocks at the path, or at the page's own content path where it has no such element."""
     blocks: list[str] = []
     line: list[str] = []
 
@@ -251,7 +251,7 @@ def text_blocks(page: Element, path: list[str]) -> list[str]:
                     take(child)
                 end_block()
 
-    for element in located(page, path) or [page]:
+    for element in located(page, path) or located(page, content_path(settled(page_wrapper(page))[0])) or [page]:
         take(element)
         end_block()
     return blocks
