@@ -152,6 +152,15 @@ def test_chunks_survive_shifts(spark):
         assert value == hashed
 
 
+def test_short_copies_of_whole_documents_go(spark):
+    docs = [(3, "A short text."), (1, "A short text."), (2, "A short text. And more."), (1, "A short text."), (4, "é" * 40), (5, "é" * 40)]
+    docs += [(None, None), (6, ""), (7, "")]
+    found = chunk_dedup.without_copied_chunks(frame(spark, docs).drop("removed")).collect()
+    kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in found)
+    short = "A short text."
+    assert kept == [(0, ""), (1, short), (1, short), (2, f"{short} And more."), (3, ""), (4, "é" * 40), (5, ""), (6, ""), (7, "")]
+
+
 def benchmark_hits(docs, items):
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t))
     windows = {}

@@ -5,7 +5,8 @@ at all places around. A cut depends on nearby bytes only, so the same passage is
 cut alike wherever it stands, and an insertion moves the cuts next to it alone.
 Chunks are compared by digest. The first copy in order of document id stays;
 later ones go where they form a run of ``LEAST_RUN`` bytes or more, which leaves
-short phrases that repeat by chance in place.
+short phrases that repeat by chance in place. A shorter text goes if an earlier
+document is the same as a whole.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.columns import pinned
-from zonecast.llm.spans import cut_spans, document_key
+from zonecast.llm.spans import cut_spans, document_key, joined_spans
 
 REACH = 16
 LEAST_RUN = 120
@@ -84,6 +85,16 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(find, "doc long, mark long, start int, end int, digest long")
 
 
+def _short_copies(docs: DataFrame, least_run: int) -> DataFrame:
+    """``doc``, ``mark`` and the whole range of texts under ``least_run`` bytes that an earlier document has too."""
+    short = docs.where(F.octet_length("text").between(1, least_run - 1)).select(*document_key(), "text")
+    place = F.struct("doc", "mark")
+    firsts = pinned(short.groupBy("text").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last"))
+    return short.join(firsts, "text").where(place != F.col("first")).select(
+        "doc", "mark", F.lit(0).alias("start"), F.octet_length("text").alias("end")
+    )
+
+
 def without_copied_chunks(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
     """``docs`` with ``removed``, the byte ranges of later copies, and ``kept``, the bytes that stay.
 
@@ -97,5 +108,13 @@ def without_copied_chunks(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFr
     place = F.struct("doc", "mark", "start")
     firsts = pinned(shared.groupBy("digest").agg(F.min(place).alias("first")))
     later = shared.join(firsts, "digest").where(place != F.col("first"))
-    spans = later.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return cut_spans(docs, spans, least_run)
+    found = later.select("doc", "mark", "start", "end", F.lit(False).alias("whole")).union(
+        _short_copies(docs, least_run).withColumn("whole", F.lit(True))
+    )
+    spans = found.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end", "whole")).alias("spans"))
+
+    def long_or_whole(text: bytes, found: list[dict] | None) -> list[dict]:
+        whole = [s for s in found or () if s["whole"]]
+        return whole or [{"start": a, "end": b} for a, b in joined_spans(found, least_run)]
+
+    return cut_spans(docs, spans, in_bytes=long_or_whole)

@@ -36,8 +36,8 @@ def cut_spans(
     """``docs`` with ``removed``, the joined spans of at least ``least`` bytes, and ``kept``, all other bytes.
 
     ``spans`` has the columns of ``document_key`` and ``spans``. Columns of
-    ``docs`` keep their names, also those that this function uses. Spans that do
-    not count bytes are turned into byte ranges of their text by ``in_bytes``.
+    ``docs`` keep their names, also those that this function uses. Where
+    given, ``in_bytes`` turns the spans of a text into the byte ranges to remove.
     """
     span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
