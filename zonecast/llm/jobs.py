@@ -20,6 +20,8 @@ from zonecast.llm import (
     prefix_tree_join,
     quality_ledger,
     snapshot_collapse,
+    source_mixture,
+    vector_codes,
     wavelet_tokens,
 )
 from zonecast.sources.workspace import table_path, work_path
@@ -85,6 +87,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passage_dedup.repeat_report(_table(spark, data_dir, "documents"))
 
 
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mixture of all sources at set weights takes each document, as large as the corpus itself."""
+    return source_mixture.document_copies(_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as four bytes each, and what that costs in accuracy."""
+    return vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def copied_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier document has, and how many bytes that took away."""
     cut = chunk_dedup.without_copied_chunks(_table(spark, data_dir, "documents").select("doc_id", "text"))
