@@ -62,16 +62,33 @@ def test_near_duplicate_families(spark):
     kept = prefix_tree_join.without_near_duplicates(frame(spark, docs)).collect()
     assert sorted(r["doc_id"] for r in kept) == sorted({f for _, _, f in linked_families(docs)})
     assert prefix_tree_join.near_duplicates(frame(spark, [(1, None)])).collect()[0]["component_id"] == 1
+    assert prefix_tree_join.near_duplicates(frame(spark, docs).limit(0)).count() == 0
+
+
+def test_large_group_of_near_copies(spark):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(800):
+        words = list(base)
+        # Up to eight changed words: some copies link with the text itself, others only with each other or not at all.
+        for _ in range(rng.choice([0, 1, 2, 3, 5, 8])):
+            words[rng.randrange(120)] = f"x{rng.randrange(40)}"
+        docs.append((i, " ".join(words)))
+    got = prefix_tree_join.near_duplicates(frame(spark, docs).repartition(16)).collect()
+    assert sorted(map(tuple, got)) == linked_families(docs)
 
 
 def test_tree_search_equals_pairwise_comparison():
     rng = np.random.default_rng(1)
-    base = rng.choice(1000, 60, replace=False)
-    sets = [np.unique(np.where(rng.random(60) < rng.random() / 3, rng.integers(0, 1000, 60), base)).astype(np.uint64) for _ in range(200)]
+    base = rng.choice(1000, 60, replace=False) + 1
+    sets = [np.unique(np.where(rng.random(60) < rng.random() / 3, rng.integers(1, 1001, 60), base)).astype(np.uint64) for _ in range(200)]
     probe = np.sort(base).astype(np.uint64)
     want = [i for i, s in enumerate(sets) if 100 * len(np.intersect1d(probe, s)) >= 75 * len(np.union1d(probe, s))]
     assert 0 < len(want) < 200
-    assert sorted(prefix_tree_join.similar_in_tree(probe, sets)) == want
+    tree = prefix_tree_join.PrefixTree(sets)
+    assert tree.similar(probe, np.ones(200, bool)).tolist() == want
+    assert tree.similar(probe, np.arange(200) % 2 == 0).tolist() == [i for i in want if i % 2 == 0]
 
 
 def without_repeats(docs, length):

@@ -4,17 +4,20 @@ A document is the set of its distinct word n-grams. Two documents link when
 the sets' intersection is at least ``LEAST_PERCENT`` of their union.
 
 All sets are kept in one global order, rare n-grams first. Similar sets then
-share one of their first ``n/4 + 1`` n-grams, so only these are compared between
-documents, and a pair counts only if enough n-grams follow the shared one. For
-the pairs that are left, the sets to be compared with one document are stored in
-a prefix tree. Walking it counts the overlap of a common beginning once for all
-sets below, and leaves a subtree as soon as the n-grams that remain cannot make
-up what is missing.
-
-Large groups of copies never meet in one task. Equal sets are one row from the
-start. Documents that share an n-gram are first compared with a few leaders
-among them, then with more, which joins nearly all copies of a text; every pair
-that this leaves in different groups is compared last, so no link is lost.
+share one of their first ``n/4 + 1`` n-grams. The smallest document with an
+n-gram stands for it, so all documents with that n-gram meet in one group, and
+a document joins as many groups as its first n-grams have such leaders: few,
+since copies of a text have most n-grams in common.
+
+The sets of a group are stored in a prefix tree. Walking it counts the overlap of
+a common beginning once for all sets below, and leaves a subtree as soon as the
+n-grams that remain cannot make up what is missing. Only links that join two
+families leave the task, at most one per document.
+
+Large groups never meet in one task. Equal sets are one row from the start, and a
+group beyond ``BLOCK_KEYS`` is cut into blocks that all hold its leader, which
+joins nearly all copies of a text. Documents that this leaves apart from their
+leader are then compared with every block of the group, so no link is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -40,10 +43,13 @@ TEXT_BYTES = 1 << 20
 # The n-gram frequencies are estimated in a table of fixed size, whatever the corpus.
 SLOT_BITS = 20
 PART_BITS = 15
-# How many of the documents with one n-gram, about, are compared with all others in each round before the last.
-LEADERS = (2, 24)
-# So is the table that tells tasks which documents to compare.
-FILTER_BITS = 24
+MERGES = 256
+# The tables that spare tasks n-grams and documents without a partner; beyond some millions of rows they spare fewer.
+FILTER_BITS = 25
+# N-grams of the sets that are compared in one tree, about.
+BLOCK_KEYS = 1 << 17
+# N-grams in the first level of a tree.
+FIRST_LEVEL = 16
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -74,15 +80,23 @@ def frequency_ranks(docs: DataFrame) -> Broadcast:
             ["part", "counts"],
         )
 
-    def total(part: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.uint64) for c in part.column("counts"))
-        digits = np.ceil(np.log2(counts + np.uint64(1))).astype(np.uint8)
-        return pa.table({"part": part.column("part")[:1], "digits": pa.array([digits.tobytes()], pa.binary())})
-
-    counted = docs.select("doc_id", "text").mapInArrow(count, "part int, counts binary")
-    parts = counted.groupBy("part").applyInArrow(total, "part int, digits binary").orderBy("part").collect()
-    empty = bytes(1 << SLOT_BITS)
-    return docs.sparkSession.sparkContext.broadcast(b"".join(bytes(p["digits"]) for p in parts) or empty)
+    def total(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, part = np.zeros(1 << PART_BITS, np.uint64), None
+        for batch in parts:
+            part = batch.column(0)[:1]
+            for some in batch.column(1):
+                counts += np.frombuffer(some.as_buffer(), np.uint32)
+        merged = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([part, pa.array([merged.tobytes()], pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    counted = docs.select("doc_id", "text").mapInArrow(count, schema)
+    # The tables of many tasks are added up in two steps.
+    some = counted.groupBy("part", F.spark_partition_id() % MERGES).applyInArrow(total, schema)
+    parts = some.groupBy("part").applyInArrow(total, schema).orderBy("part").collect()
+    counts = np.frombuffer(b"".join(bytes(p["counts"]) for p in parts) or bytes(4 << SLOT_BITS), np.uint32)
+    digits = np.ceil(np.log2(counts + 1.0)).astype(np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(digits.tobytes())
 
 
 def _ordered(hashes: np.ndarray, digits: np.ndarray) -> np.ndarray:
@@ -162,124 +176,180 @@ def first_keys(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, often: Data
     return _sets_of(docs, ranks, wanted, emit, "doc long, n long, at long, key long")
 
 
-def whole_sets(docs: DataFrame, ranks: Broadcast, pairs: DataFrame) -> DataFrame:
-    """``doc`` and ``keys``, the whole set in order as one binary value, of the documents in ``pairs``."""
+def whole_sets(docs: DataFrame, ranks: Broadcast, wanted: DataFrame) -> DataFrame:
+    """``doc`` and ``keys``, the whole set in order as one binary value, of the documents in ``wanted.doc``."""
     emit = lambda ids, sets: pa.RecordBatch.from_arrays(
         [ids, pa.array([k.tobytes() for k in sets], pa.binary())], ["doc", "keys"]
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
-    return _sets_of(docs, ranks, wanted, emit, "doc long, keys binary").dropDuplicates(["doc"])
-
+    return _sets_of(docs, ranks, wanted, emit, "doc long, keys binary")
 
-def least_overlap(n_a, n_b):
-    """The smallest intersection with which sets of these sizes link."""
-    return -(-LEAST_PERCENT * (n_a + n_b) // (100 + LEAST_PERCENT))
 
+class PrefixTree:
+    """Sets of keys in ascending order, stored by their common beginnings.
 
-def similar_in_tree(probe: np.ndarray, sets: list[np.ndarray]) -> list[int]:
-    """Positions of the sets that link with ``probe``; all are sorted by the global order.
+    A level covers a range of places in the sets, twice as wide as the last. Sets
+    that are equal up to the end of a level share one node there.
+    """
 
-    Sorted sets are the leaves of a prefix tree: what a set shares with the one
-    before it is the path from the root to their branching, whose overlap is
-    already known.
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].byteswap().tobytes()), np.int64)
+        self.sizes = np.array([len(s) for s in sets])
+        self.levels = []
+        above = np.zeros(len(sets), np.int64)
+        start, end = 0, FIRST_LEVEL
+        while len(order := order[self.sizes[order] > start]):
+            keys = np.zeros((len(order), end - start), np.uint64)
+            for row, i in enumerate(order):
+                part = sets[i][start:end]
+                keys[row, : len(part)] = part
+            new = np.ones(len(order), bool)
+            new[1:] = (above[order[1:]] != above[order[:-1]]) | (keys[1:] != keys[:-1]).any(axis=1)
+            above[order] = np.cumsum(new) - 1
+            self.levels.append((end, order, above[order], keys[new]))
+            start, end = end, 3 * end - 2 * start
+
+    def similar(self, probe: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Positions of the ``wanted`` sets that link with ``probe``.
+
+        Goes down level by level. What a node has in common with the probe is
+        counted once for all sets below it, and a set is given up when the keys
+        that it has left cannot make up what is missing.
+        """
+        need = -(-LEAST_PERCENT * (len(probe) + self.sizes) // (100 + LEAST_PERCENT))
+        wanted = wanted & (np.minimum(self.sizes, len(probe)) >= need)
+        overlaps = np.zeros(len(self.sizes), np.int64)
+        for end, sets, node_of, keys in self.levels:
+            alive = wanted[sets]
+            if not alive.any():
+                continue
+            sets = sets[alive]
+            nodes, below = np.unique(node_of[alive], return_inverse=True)
+            place = np.minimum(np.searchsorted(probe, keys[nodes]), len(probe) - 1)
+            overlaps[sets] += (probe[place] == keys[nodes]).sum(axis=1)[below]
+            wanted[sets] = overlaps[sets] + np.maximum(self.sizes[sets] - end, 0) >= need[sets]
+        return np.flatnonzero(wanted)
+
+
+def joining_links(sets: list[np.ndarray], families: list[int], home: list[bool]) -> list[tuple[int, int]]:
+    """Links that are enough to join the families of all sets that link, if one of the two is at ``home``.
+
+    The first set is compared with all others at home. Only those that stay in
+    another family are compared with the rest, each with what is not in its own.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].byteswap().tobytes())
-    found: list[int] = []
-    path = np.zeros(0, np.uint64)
-    overlaps = np.zeros(1, np.int64)
-    dead_end = None
-    for i in order:
-        keys = sets[i]
-        n = min(len(path), len(keys))
-        differ = np.flatnonzero(path[:n] != keys[:n])
-        shared = int(differ[0]) if len(differ) else n
-        if dead_end is not None and shared >= dead_end[0] and len(keys) <= dead_end[1]:
+    at_home = np.flatnonzero(home)
+    tree = PrefixTree([sets[i] for i in at_home])
+    family = np.unique(families, return_inverse=True)[1]
+    links = []
+    for probe, keys in enumerate(sets):
+        if probe and family[probe] == family[0]:
             continue
-        at = np.searchsorted(probe, keys[shared:])
-        hits = probe[np.minimum(at, len(probe) - 1)] == keys[shared:]
-        overlaps = np.concatenate([overlaps[: shared + 1], overlaps[shared] + np.cumsum(hits)])
-        path = keys
-        need = least_overlap(len(probe), len(keys))
-        if overlaps[-1] >= need:
-            found.append(i)
-            dead_end = None
-            continue
-        # The first place from which even a full match of the rest would not do: no set of this size or less
-        # that passes it can link, and longer ones need more still unless the extra n-grams match.
-        hopeless = np.flatnonzero(overlaps + len(keys) - np.arange(len(overlaps)) < need)
-        dead_end = (int(hopeless[0]), len(keys)) if len(hopeless) else None
-    return found
+        for i in at_home[tree.similar(keys, family[at_home] != family[probe])].tolist():
+            if family[i] != family[probe]:
+                links.append((probe, i))
+                family[family == family[i]] = family[probe]
+    return links
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` that join the families within each block of ``members``.
+
+    ``members`` holds ``leader``, ``block``, ``doc``, ``family`` and ``home``.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        place = None
         for batch in batches:
-            a, b, keys_a, keys_b = batch.columns
-            a = a.to_numpy()
-            stored = [np.frombuffer(k.as_buffer(), np.uint64) for k in keys_b]
-            cuts = [0, *(np.flatnonzero(a[1:] != a[:-1]) + 1).tolist(), len(a)]
-            hits = [
-                first + i
-                for first, last in zip(cuts[:-1], cuts[1:], strict=True)
-                if last > first
-                for i in similar_in_tree(np.frombuffer(keys_a[first].as_buffer(), np.uint64), stored[first:last])
-            ]
-            yield pa.RecordBatch.from_arrays([c.take(pa.array(hits, pa.int64())) for c in batch.columns[:2]], ["a", "b"])
-
-    # Both joins read the one shuffle by document that made the sets.
-    side = lambda name: sets.select(F.col("doc").alias(name), F.col("keys").alias(f"keys_{name}"))
-    both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
-    return both.select("a", "b", "keys_a", "keys_b").mapInArrow(compare, "a long, b long")
-
-
-def _candidates(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of documents that share a key and may link.
+            leaders, blocks = (batch.column(c).to_numpy() for c in (0, 1))
+            cuts = np.flatnonzero((leaders[1:] != leaders[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+            edges = [0, *cuts.tolist(), len(leaders)]
+            links = []
+            for first, last in zip(edges[:-1], edges[1:], strict=True):
+                if first < last and (leaders[first], blocks[first]) != place:
+                    links += found(waiting)
+                    waiting, place = [], (leaders[first], blocks[first])
+                waiting.append(batch.slice(first, last - first))
+            yield as_batch(links)
+        yield as_batch(found(waiting))
+
+    def found(pieces: list[pa.RecordBatch]) -> list[tuple[int, int]]:
+        block = pa.Table.from_batches(pieces) if pieces else []
+        if len(block) < 2:
+            return []
+        docs, families, home = (block[c].to_pylist() for c in ("doc", "family", "home"))
+        stored = [np.frombuffer(k.as_buffer(), np.uint64) for k in block["keys"]]
+        return [(docs[a], docs[b]) for a, b in joining_links(stored, families, home)]
+
+    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        sides = zip(*links, strict=True) if links else ([], [])
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in sides], ["a", "b"])
+
+    rows = members.join(sets, "doc").select("leader", "block", "doc", "family", "home", "keys")
+    together = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "doc")
+    return together.mapInArrow(compare, "a long, b long")
+
+
+def groups_by_leader(docs: DataFrame, ranks: Broadcast, nodes: DataFrame) -> DataFrame:
+    """``leader``, ``doc`` and ``n``: documents that may link have a leader in common.
 
     The first key that two similar sets share leaves enough keys behind it in
-    both. Keys of many documents come late in the order, so this spares most
-    pairs of those.
+    both, so less than a seventh of their keys may come before it. The least such
+    share of a key tells how late in a set the key may still count.
     """
-    other = others.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("group").alias("group_b"))
-    need = F.ceil(LEAST_PERCENT * (F.col("n") + F.col("n_b")) / (100 + LEAST_PERCENT))
-    enough = (F.col("at") <= F.col("n") - need) & (F.col("at_b") <= F.col("n_b") - need)
-    pairs = rows.join(other, "key").where((F.col("group") != F.col("group_b")) & enough)
-    return pinned(pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
+    p = LEAST_PERCENT / 100
+    spare = (1 - p) / (1 + p) + 1e-6
+    share = (F.col("at") / F.col("n")).cast("float")
+    keys = first_keys(docs, ranks, nodes).groupBy("key")
+    often = keys.agg(F.count("*").alias("times"), F.min("doc").alias("leader"), F.min(share).alias("least"))
+    often = pinned(often.where((F.col("times") > 1) & (F.col("least") <= spare)).drop("times"))
+    useful = share <= spare + (spare - F.col("least")) / p
+    shared = first_keys(docs, ranks, nodes, often).join(often, "key").where(useful)
+    return pinned(shared.select("leader", "doc", "n").distinct())
+
+
+def similar_pairs(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the documents ``nodes.doc`` that link with another of them."""
+    ranks = frequency_ranks(docs)
+    members = groups_by_leader(docs, ranks, nodes)
+    groups = members.groupBy("leader").agg(
+        F.count("*").alias("size"), F.min("doc").alias("head"), F.sum(F.col("n") + 256).alias("weight")
+    )
+    blocks = F.ceil(F.col("weight") / BLOCK_KEYS).cast("int")
+    groups = groups.where("size > 1").select("leader", "head", blocks.alias("blocks"))
+    members = pinned(members.join(groups, "leader").withColumn("own", F.expr("pmod(xxhash64(doc), blocks)")))
+    sets = whole_sets(docs, ranks, members.select("doc"))
+
+    def in_blocks(rows: DataFrame, everywhere: Column) -> DataFrame:
+        all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))
+        spread = rows.withColumn("block", F.explode(F.when(everywhere, all_blocks).otherwise(F.array("own"))))
+        return spread.withColumn("home", F.col("block") == F.col("own"))
+
+    first = in_blocks(members.withColumn("family", F.col("doc")), F.col("doc") == F.col("head"))
+    links = pinned(_linked(first, sets))
+    found = connected_components(links)
+    # Families that meet in a group of several blocks but were not compared across them.
+    cut = members.where("blocks > 1").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+    cut = pinned(cut.withColumn("family", F.coalesce("component", "doc")).drop("component"))
+    heads = cut.where("doc = head").select("leader", F.col("family").alias("main"))
+    apart = cut.join(heads, "leader").withColumn("apart", F.col("family") != F.col("main"))
+    mixed = apart.where("apart").select("leader").distinct()
+    if mixed.isEmpty():
+        return found
+    more = _linked(in_blocks(apart.join(mixed, "leader"), F.col("apart") | (F.col("doc") == F.col("head"))), sets)
+    return connected_components(pinned(links.union(more)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Documents without words link with nothing and are their own component, as
-    is a null id. Repeated rows each come back once per row.
+    is a null id. Repeated rows each come back once per row. Rows that share an
+    id count as one document, which links with what any of them links with.
     """
-    ranks = frequency_ranks(docs)
     digests = pinned(set_digests(docs))
     same = ["set_a", "set_b"]
     classes = pinned(digests.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")))
-    # The keys are not stored: hashing the text again is cheaper, and then only keys of several documents are shuffled.
-    nodes = classes.where("doc is not null")
-    often = pinned(first_keys(docs, ranks, nodes).groupBy("key").agg(F.count("*").alias("times")).where("times > 1"))
-    shared = pinned(first_keys(docs, ranks, nodes, often).join(often, "key"))
-
-    groups = links = None
-    compared = 0
-    for leaders in (*LEADERS, None):
-        # Keys of few documents are done; of the others only those whose documents are still in several groups matter.
-        rows = shared.where(F.col("times") > compared).withColumn("group", F.col("doc"))
-        if groups is not None:
-            rows = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-            rows = pinned(rows.withColumn("group", F.coalesce("component", "doc")).drop("component"))
-            mixed = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-            rows = rows.join(pinned(mixed.where("low < high").select("key")), "key")
-        # About so many of the documents with a key, always the same ones; where it has fewer, all of them.
-        draw = F.pmod(F.xxhash64("doc"), F.lit(1 << 20)) * F.col("times")
-        pairs = _candidates(rows, rows if leaders is None else rows.where(draw < leaders << 20))
-        found = pinned(_linked(pairs, whole_sets(docs, ranks, pairs)))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        compared = leaders
+    groups = similar_pairs(docs, classes.where("doc is not null"))
     named = classes.join(groups, F.col("doc") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc").alias("component")
     )
