@@ -91,16 +91,24 @@ def test_tree_search_equals_pairwise_comparison():
     assert tree.similar(probe, np.arange(200) % 2 == 0).tolist() == [i for i in want if i % 2 == 0]
 
 
-def without_repeats(docs, length):
-    texts = [(d, (t or "").encode()) for d, t in docs]
-    seen = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
-    for doc, text in texts:
+def kept_bytes(docs, length, keep_first=False):
+    """Per document which bytes go and what stays; ``keep_first`` needs documents in order."""
+    texts = [(t or "").encode() for _, t in docs]
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    met = set()
+    for text in texts:
         gone = bytearray(len(text))
         for i in range(len(text) - length + 1):
-            if seen[text[i : i + length]] > 1:
+            window = text[i : i + length]
+            if window in met if keep_first else seen[window] > 1:
                 gone[i : i + length] = b"\1" * length
-        kept = bytes(b for b, g in zip(text, gone, strict=True) if not g)
-        yield doc, len(text), sum(gone), (b"\0" + gone).count(b"\0\1"), hashlib.sha256(kept).hexdigest()
+            met.add(window)
+        yield gone, bytes(b for b, g in zip(text, gone, strict=True) if not g)
+
+
+def without_repeats(docs, length):
+    for (doc, _), (gone, kept) in zip(docs, kept_bytes(docs, length), strict=True):
+        yield doc, len(gone), sum(gone), (b"\0" + gone).count(b"\0\1"), hashlib.sha256(kept).hexdigest()
 
 
 def test_repeated_passages_go_to_the_byte(spark):
@@ -111,9 +119,20 @@ def test_repeated_passages_go_to_the_byte(spark):
     cut = passage_dedup.texts_without_repeats(frame(spark, docs), length=60)
     assert cut.columns == ["doc_id", "text", "doc", "removed"]
     assert {r["doc_id"] for r in cut.collect()} >= {900, 901} and cut.where("doc_id = 902").count() == 0
+    assert {r["removed"] for r in cut.collect()} == {1}
     assert passage_dedup.repeat_report(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
 
+def test_first_copies_can_stay(spark):
+    docs = edited_copies("ab \n", "", n=150, longest=500)
+    docs += [(900, None), (901, "\ufffd" + "z" * 500), (902, docs[3][1] + " and its own \ufffd end")]
+    want = {d: kept.decode() for (d, _), (_, kept) in zip(docs, kept_bytes(docs, 60, keep_first=True), strict=True)}
+    cut = passage_dedup.texts_without_repeats(frame(spark, docs), length=60, keep_first=True).collect()
+    texts = dict(docs)
+    assert {r["doc_id"]: r["text"] or "" for r in cut} == {d: t for d, t in want.items() if t.strip(" ") or not texts[d]}
+    assert any(0 < len(t) < len(texts[d]) for d, t in want.items() if texts[d])
+
+
 def test_corpus_loses_repeated_passages_of_fifty_words(spark):
     rng = random.Random(8)
     text = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 7))) for _ in range(n))
@@ -122,20 +141,26 @@ def test_corpus_loses_repeated_passages_of_fifty_words(spark):
     own = [text(30) for _ in range(6)]
     docs = [(1, f"{own[0]} {long} {own[1]}"), (2, f"{own[2]}\n{long}"), (3, f"{short} {own[3]}"), (4, f"{own[4]} {short}")]
     docs += [(5, f"{own[5]} {wide}"), (6, wide), (7, None)]
-    kept = corpus_pipeline.cut_repeated_passages(spark, frame(spark, docs), "").collect()
+    kept = passage_dedup.texts_without_repeats(frame(spark, docs), length=400, words=50).collect()
     words = {r["doc_id"]: (r["text"] or "").split() for r in kept}
     assert words[1] == f"{own[0]} {own[1]}".split() and words[2] == own[2].split()
     assert (words[3], words[4]) == (docs[2][1].split(), docs[3][1].split())
     assert words[5] == own[5].split() and 6 not in words and words[7] == []
+    kept = corpus_pipeline.cut_repeated_passages(spark, frame(spark, docs), "").collect()
+    words = {r["doc_id"]: (r["text"] or "").split() for r in kept}
+    assert words[1] == docs[0][1].split() and words[2] == own[2].split() and words[6] == [wide]
 
 
 def test_split_shards_find_the_same_repeats(spark):
-    rows = [(1, i, 3, i % 3, t) for i, t in enumerate([b"abcdefgh", b"xbcdefgy", b"zzcdefgz", b"qqqqqqqq"])]
-    pieces = spark.createDataFrame(rows, "key long, digest long, shards long, share long, piece binary")
-    found = passage_dedup._shard_runs(pieces, 5)
-    runs = passage_dedup._merged_runs(found).where("size(runs) > 0").collect()
-    starts = {(r["digest"], i) for r in runs for s in r["runs"] for i in range(s["start"], s["end"])}
-    assert starts == {(0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 0), (3, 1), (3, 2), (3, 3)}
+    rows = [(1, i, 3, i % 3, i, 0, 0, t) for i, t in enumerate([b"abcdefgh", b"xbcdefgy", b"zzcdefgz", b"qqqqqqqq"])]
+    schema = "key long, digest long, shards long, share long, doc long, mark long, start int, piece binary"
+    starts = {}
+    for keep_first in (False, True):
+        found = passage_dedup._shard_runs(spark.createDataFrame(rows, schema), 5, keep_first)
+        runs = passage_dedup._merged_runs(found, keep_first).where("size(runs) > 0").collect()
+        starts[keep_first] = {(r["digest"], i) for r in runs for s in r["runs"] for i in range(s["start"], s["end"])}
+    assert starts[False] == {(0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 0), (3, 1), (3, 2), (3, 3)}
+    assert starts[True] == {(1, 1), (1, 2), (2, 2), (3, 1), (3, 2), (3, 3)}
 
 
 @pytest.mark.parametrize("length", [1, 9, 17])

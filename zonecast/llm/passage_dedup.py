@@ -26,6 +26,7 @@ the codes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.columns import pinned
+from zonecast.llm.columns import bind, pinned
 from zonecast.llm.shingles import RangeHashes
-from zonecast.llm.spans import SPANS, cut_spans, document_key
+from zonecast.llm.spans import SPANS, cut_spans, document_key, joined_spans
 from zonecast.llm.suffix_arrays import repeated_starts
 
 LENGTH = 400
 KEY_BYTES = 200
-SHARD_BYTES = 3 << 20
-SHARD_STRETCHES = 4000
+# A suffix array takes about a hundred times its text in memory.
+SHARD_BYTES = 1 << 20
+SHARD_STRETCHES = 1500
 CODE_BYTES = 8
 
 
@@ -99,52 +101,61 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def _shard_runs(pieces: DataFrame, length: int) -> DataFrame:
+def _shard_runs(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated windows of every stretch, found in the suffix array of its shard.
 
     ``windows`` has the hashes of all windows where the key has other shards.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        size = 0
-
-        def shard() -> pa.RecordBatch:
-            buffer = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
-            sizes = np.array([len(r[4]) for r in rows])
+        def shard(rows: list[dict]) -> pa.RecordBatch:
+            buffer = np.frombuffer(b"".join(r["piece"] for r in rows), np.uint8)
+            sizes = np.array([len(r["piece"]) for r in rows])
             # A window must lie inside one stretch: the last places of each begin none.
             left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(buffer))
-            repeated = repeated_starts(buffer, length, left >= length)
-            hashes = RangeHashes(buffer) if any(r[2] > 1 for r in rows) else None
+            repeated = repeated_starts(buffer, length, left >= length, keep_first)
+            hashes = RangeHashes(buffer) if any(r["shards"] > 1 for r in rows) else None
             out, at = [], 0
-            for key, digest, shards, _, text in rows:
-                n = len(text) - length + 1
+            for row in rows:
+                n = len(row["piece"]) - length + 1
                 places = np.arange(at, at + n)
-                windows = hashes(places, places + length).tobytes() if shards > 1 else None
-                out.append({"key": key, "digest": digest, "shards": shards, "runs": _runs(repeated[at : at + n]), "windows": windows})
-                at += len(text)
+                windows = hashes(places, places + length).tobytes() if row["shards"] > 1 else None
+                out.append({**row, "runs": _runs(repeated[at : at + n]), "windows": windows})
+                at += len(row["piece"])
             return pa.RecordBatch.from_pylist(out, schema)
 
+        # A shard ends between two groups of one key and share, before it would grow too large.
+        full: list[dict] = []
+        group: dict[int, dict] = {}
+        place = None
+        size = group_size = 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                # A shard ends between two groups of one key and share.
-                if size > SHARD_BYTES and (row[0], row[3]) != (rows[-1][0], rows[-1][3]):
-                    yield shard()
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[4])
-        if rows:
-            yield shard()
+            for row in batch.to_pylist():
+                if (row["key"], row["share"]) != place:
+                    if full and size + group_size > SHARD_BYTES:
+                        yield shard(full)
+                        full, size = [], 0
+                    full += group.values()
+                    size += group_size
+                    place, group, group_size = (row["key"], row["share"]), {}, 0
+                if row["digest"] not in group:
+                    group[row["digest"]] = row
+                    group_size += len(row["piece"])
+        for rows in (full, [*group.values()]) if size + group_size > SHARD_BYTES else ([*full, *group.values()],):
+            if rows:
+                yield shard(rows)
 
     span = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    schema = pa.schema({"key": pa.int64(), "digest": pa.int64(), "shards": pa.int64(), "runs": span, "windows": pa.binary()})
-    dealt = pieces.select("key", "digest", "shards", "share", "piece").repartition("key", "share")
-    return dealt.sortWithinPartitions("key", "share").mapInArrow(
-        search, f"key long, digest long, shards long, runs {SPANS}, windows binary"
+    at = {"doc": pa.int64(), "mark": pa.int64(), "start": pa.int32()}
+    schema = pa.schema({"key": pa.int64(), "digest": pa.int64(), "shards": pa.int64(), **at, "runs": span, "windows": pa.binary()})
+    order = ["key", "share", "doc", "mark", "start"]
+    dealt = pieces.select(*order, "digest", "shards", "piece").repartition("key", "share")
+    return dealt.sortWithinPartitions(*order).mapInArrow(
+        search, f"key long, digest long, shards long, doc long, mark long, start int, runs {SPANS}, windows binary"
     )
 
 
-def _merged_runs(found: DataFrame) -> DataFrame:
+def _merged_runs(found: DataFrame, keep_first: bool) -> DataFrame:
     """Windows that repeat between the shards of one key.
 
     Every shard's hashes are dealt by value to as many merging groups as the
@@ -155,39 +166,55 @@ def _merged_runs(found: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, digest, shards, windows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes = np.frombuffer(windows, np.uint64)
-                group = hashes % np.uint64(shards)
+            for row in batch.to_pylist():
+                hashes = np.frombuffer(row["windows"], np.uint64)
+                group = hashes % np.uint64(row["shards"])
                 for g in np.unique(group):
                     at = np.flatnonzero(group == g)
-                    out.append({"key": key, "part": int(g), "digest": digest, "at": at.astype(np.int32).tobytes(), "hashes": hashes[at].tobytes()})
+                    out.append({**row, "part": int(g), "at": at.astype(np.int32).tobytes(), "hashes": hashes[at].tobytes()})
             yield pa.RecordBatch.from_pylist(out, dealt_schema)
 
     def merge(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(c, "ascending") for c in ("doc", "mark", "start")])
         each = [np.frombuffer(h.as_buffer(), np.uint64) for h in part.column("hashes")]
-        everything = np.sort(np.concatenate(each))
-        runs = []
+        together = np.concatenate(each)
+        everything = np.sort(together)
+        earlier = np.ones(len(together), bool)
+        earlier[np.unique(together, return_index=True)[1]] = False
+        runs, first = [], 0
         for hashes, at in zip(each, part.column("at"), strict=True):
             several = np.searchsorted(everything, hashes, "right") - np.searchsorted(everything, hashes, "left") > 1
+            if keep_first:
+                several &= earlier[first : first + len(hashes)]
+            first += len(hashes)
             places = np.frombuffer(at.as_buffer(), np.int32)[several]
             flags = np.zeros(int(places.max()) + 1 if len(places) else 0, bool)
             flags[places] = True
             runs.append(_runs(flags))
-        return pa.table({"key": part.column("key"), "digest": part.column("digest"), "runs": pa.array(runs, span)})
+        return part.select(own).append_column("runs", pa.array(runs, span))
 
+    own = ["key", "digest", "doc", "mark", "start"]
     span = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    dealt_schema = pa.schema({"key": pa.int64(), "part": pa.int64(), "digest": pa.int64(), "at": pa.binary(), "hashes": pa.binary()})
-    several = found.where("shards > 1").select("key", "digest", "shards", "windows")
-    dealt = several.mapInArrow(deal, "key long, part long, digest long, at binary, hashes binary")
-    return dealt.groupBy("key", "part").applyInArrow(merge, f"key long, digest long, runs {SPANS}")
+    longs = {c: pa.int64() for c in ("key", "part", "digest", "doc", "mark")}
+    dealt_schema = pa.schema({**longs, "start": pa.int32(), "at": pa.binary(), "hashes": pa.binary()})
+    several = found.where("shards > 1").select(*own, "shards", "windows")
+    dealt = several.mapInArrow(
+        deal, "key long, part long, digest long, doc long, mark long, start int, at binary, hashes binary"
+    )
+    return dealt.groupBy("key", "part").applyInArrow(
+        merge, f"key long, digest long, doc long, mark long, start int, runs {SPANS}"
+    )
+
 
+def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+    """``doc``, ``mark`` (see ``document_key``) and ``spans``: byte ranges of repeats, which may overlap.
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc``, ``mark`` (see ``document_key``) and ``spans``: byte ranges of repeats, which may overlap."""
-    return _repeats(docs.select(*document_key(), "text"), length)
+    With ``keep_first`` the first of equal passages, by document and place, is no repeat.
+    """
+    return _repeats(docs.select(*document_key(), "text"), length, keep_first)
 
 
-def _repeats(rows: DataFrame, length: int) -> DataFrame:
+def _repeats(rows: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``repeated_spans`` of rows with the columns ``doc``, ``mark`` and ``text``."""
     found = _stretches(rows, length)
     # Pinned, so that the join reads two plain shuffles and Spark can split the rows of a frequent key.
@@ -198,25 +225,33 @@ def _repeats(rows: DataFrame, length: int) -> DataFrame:
     distinct = pinned(shared.groupBy("key", "digest").agg(F.count("*").alias("times"), F.min(at).alias("at")))
     kinds = pinned(distinct.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     shards = F.ceil(F.col("kinds") / SHARD_STRETCHES)
-    wanted = distinct.join(kinds, "key").select(
-        "key", "digest", shards.alias("shards"), F.pmod("digest", shards).alias("share"), "at.*"
-    )
-    text = F.encode("text", "utf-8")
-    pieces = (
-        rows.where(F.octet_length("text") >= length)
-        .join(wanted, ["doc", "mark"])
-        .withColumn("piece", F.substring(text, F.col("start") + 1, F.col("n") + (length - 1)))
-        .dropDuplicates(["key", "digest"])
-    )
-    in_shards = pinned(_shard_runs(pieces, length))
-    runs = in_shards.select("key", "digest", "runs").union(_merged_runs(in_shards)).where(F.size("runs") > 0)
-
-    partly = shared.join(runs.select("key", "digest", F.inline("runs").alias("a", "b")), ["key", "digest"]).select(
-        "doc", "mark", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b") + length - 1).alias("end")
-    )
-    whole = shared.join(distinct.where("times > 1").select("key", "digest"), ["key", "digest"]).select(
-        "doc", "mark", "start", (F.col("start") + F.col("n") + length - 1).alias("end")
+    stretch = F.struct("key", "digest", shards.alias("shards"), F.pmod("digest", shards).alias("share"), "at.start", "at.n")
+    wanted = distinct.join(kinds, "key").groupBy("at.doc", "at.mark").agg(F.collect_list(stretch).alias("stretches"))
+    # All stretches of a text are cut from it at once.
+    cut = bind(
+        F.encode("text", "utf-8"),
+        lambda text: F.transform(
+            "stretches", lambda s: F.struct(s.alias("of"), F.substring(text, s["start"] + 1, s["n"] + (length - 1)).alias("piece"))
+        ),
     )
+    long = rows.where(F.octet_length("text") >= length).join(wanted, ["doc", "mark"])
+    pieces = long.select("doc", "mark", F.explode(cut).alias("cut")).select("doc", "mark", "cut.of.*", "cut.piece")
+    in_shards = pinned(_shard_runs(pieces, length, keep_first))
+    own = ["key", "digest", "doc", "mark", "start", "runs"]
+    runs = in_shards.select(*own).union(_merged_runs(in_shards, keep_first).select(*own)).where(F.size("runs") > 0)
+
+    end = length - 1
+    several = distinct.where("times > 1")
+    if keep_first:
+        # The first copy of a stretch loses what came before it, all others go.
+        partly = runs.select("doc", "mark", "start", F.inline("runs").alias("a", "b"))
+        whole = shared.join(several.select("key", "digest", "at"), ["key", "digest"]).where(at != F.col("at"))
+    else:
+        ranges = runs.select("key", "digest", F.inline("runs").alias("a", "b"))
+        partly = shared.join(ranges, ["key", "digest"])
+        whole = shared.join(several.select("key", "digest"), ["key", "digest"])
+    partly = partly.select("doc", "mark", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b") + end).alias("end"))
+    whole = whole.select("doc", "mark", "start", (F.col("start") + F.col("n") + end).alias("end"))
     return partly.union(whole).groupBy("doc", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -235,7 +270,7 @@ def word_codes(text: bytes) -> str:
     return ((hashes[:, None] >> shifts & np.uint64(63)) + np.uint64(0x30)).astype(np.uint8).tobytes().decode("ascii")
 
 
-def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+def repeated_word_spans(docs: DataFrame, words: int, keep_first: bool = False) -> DataFrame:
     """``repeated_spans`` for passages of at least ``words`` words, as ranges of the text's ``word_codes``."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +279,7 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.string())], batch.schema.names)
 
     rows = docs.select(*document_key(), "text")
-    return _repeats(rows.mapInArrow(code, "doc long, mark long, text string"), words * CODE_BYTES)
+    return _repeats(rows.mapInArrow(code, "doc long, mark long, text string"), words * CODE_BYTES, keep_first)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -269,41 +304,55 @@ def repeat_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def without_long_repeats(docs: DataFrame, length: int, words: int) -> DataFrame:
-    """``without_repeats`` that also removes repeated passages of at least ``words`` words in fewer bytes."""
+def _whole_words(text: bytes, spans: list[dict], words: int) -> list[dict]:
+    """Ranges of word codes as the byte ranges of at least ``words`` words; one may begin or end inside a code."""
+    starts, ends = word_places(text)
+    ranges = [(-(-s["start"] // CODE_BYTES), s["end"] // CODE_BYTES) for s in spans]
+    return [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in ranges if b - a >= words]
 
-    def in_bytes(text: bytes, found: list[dict] | None) -> list[dict]:
-        ranges = [s for s in found or () if not s["coded"]]
-        if coded := [s for s in found or () if s["coded"]]:
-            starts, ends = word_places(text)
-            for s in coded:
-                # A range may begin or end inside a code: only whole words count.
-                first, after = -(-s["start"] // CODE_BYTES), s["end"] // CODE_BYTES
-                if after - first >= words:
-                    ranges.append({"start": int(starts[first]), "end": int(ends[after - 1])})
-        return ranges
-
-    each = [
-        spans.select("doc", "mark", F.inline("spans")).withColumn("coded", F.lit(coded))
-        for coded, spans in ((False, repeated_spans(docs, length)), (True, repeated_word_spans(docs, words)))
-    ]
-    both = each[0].union(each[1]).groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end", "coded")).alias("spans"))
-    return cut_spans(docs, both, in_bytes=in_bytes)
-
-
-def texts_without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+
+def _whole_characters(text: bytes, spans: list[dict]) -> list[dict]:
+    """Byte ranges widened to the characters that they split."""
+    ranges = []
+    for start, end in joined_spans(spans):
+        while start and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
+        ranges.append({"start": start, "end": end})
+    return ranges
+
+
+def texts_without_repeats(
+    docs: DataFrame, length: int | None = LENGTH, words: int | None = None, keep_first: bool = False
+) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted again.
 
-    A passage is cut if it has ``length`` bytes or, where given, ``words`` words.
+    A passage is cut if it has ``length`` bytes or ``words`` words, where these
+    are given; with ``keep_first`` its first copy, by ``doc_id`` and place, stays.
     Characters that a cut splits go entirely. Documents that had text and have
-    none left are dropped.
+    none left are dropped. Null text stays null.
     """
-    # Halves of characters, which the cast leaves in place, become replacement characters first.
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = without_repeats(docs, length) if words is None else without_long_repeats(docs, length, words)
+
+    def in_bytes(text: bytes, found: list[dict] | None) -> list[dict]:
+        found = found or []
+        coded = [s for s in found if s["coded"]]
+        return _whole_characters(text, [s for s in found if not s["coded"]]) + (_whole_words(text, coded, words) if coded else [])
+
+    names = docs.columns
+    docs = docs.withColumnsRenamed({c: f"own {c}" for c in ("removed", "kept")})
+    searches = []
+    if length is not None:
+        searches.append((False, repeated_spans(docs, length, keep_first)))
+    if words is not None:
+        searches.append((True, repeated_word_spans(docs, words, keep_first)))
+    each = [spans.select("doc", "mark", F.inline("spans")).withColumn("coded", F.lit(coded)) for coded, spans in searches]
+    both = reduce(DataFrame.union, each).groupBy("doc", "mark")
+    cut = cut_spans(docs, both.agg(F.collect_list(F.struct("start", "end", "coded")).alias("spans")), in_bytes=in_bytes)
     changed = F.size("removed") > 0
+    rest = F.col("kept").cast("string")
     text = F.when(changed, rest).otherwise(F.col("text"))
     kept = cut.where(~changed | (F.trim(rest) != "")).withColumn("text", text)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"]))
-    return kept.select(*docs.columns)
+    return kept.select(*docs.columns).toDF(*names)

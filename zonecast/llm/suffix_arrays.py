@@ -75,12 +75,19 @@ def common_prefixes(buffer: np.ndarray, order: np.ndarray, most: int) -> np.ndar
     return shared
 
 
-def repeated_starts(buffer: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
-    """Which of some places, marked in ``starts``, begin the same ``length`` bytes as another of them."""
+def repeated_starts(buffer: np.ndarray, length: int, starts: np.ndarray, keep_first: bool = False) -> np.ndarray:
+    """Which of some places, marked in ``starts``, begin the same ``length`` bytes as another of them.
+
+    With ``keep_first`` only those that begin the same bytes as an earlier one.
+    """
     order = suffix_array(buffer)
     group = np.cumsum(common_prefixes(buffer, order, length)[order] < length) - 1
     marked = starts[order]
     members = np.bincount(group[marked], minlength=int(group[-1]) + 1)
     found = np.zeros(len(buffer), bool)
     found[order] = marked & (members[group] > 1)
+    if keep_first:
+        first = np.full(len(members), len(buffer) - 1)
+        np.minimum.at(first, group[marked], order[marked])
+        found[first[members > 0]] = False
     return found
