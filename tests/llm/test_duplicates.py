@@ -91,6 +91,18 @@ def test_tree_search_equals_pairwise_comparison():
     assert tree.similar(probe, np.arange(200) % 2 == 0).tolist() == [i for i in want if i % 2 == 0]
 
 
+def test_sketches_miss_no_link():
+    rng = np.random.default_rng(2)
+    sets = []
+    for size in (3, 40, 70, 300, 70_000):
+        base = np.unique(rng.integers(1, 1 << 63, size, dtype=np.uint64)) * np.uint64(2)
+        sets += [base, base[: max(3, int(size * 0.76))], base[: size // 2], rng.integers(1, 1 << 63, size, dtype=np.uint64)]
+    sets = sorted((np.unique(s) for s in sets), key=len)
+    links = [(a, b) for a in range(20) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
+    kept = prefix_tree_join.may_link(np.array([len(s) for s in sets]), [prefix_tree_join._sketch(s) for s in sets])
+    assert {i for pair in links for i in pair} <= set(np.flatnonzero(kept).tolist()) and 5 <= kept.sum() < 20
+
+
 def kept_bytes(docs, length, keep_first=False):
     """Per document which bytes go and what stays; ``keep_first`` needs documents in order."""
     texts = [(t or "").encode() for _, t in docs]

@@ -9,15 +9,21 @@ n-gram stands for it, so all documents with that n-gram meet in one group, and
 a document joins as many groups as its first n-grams have such leaders: few,
 since copies of a text have most n-grams in common.
 
+Many documents share a passage and little else. A sketch of each set, which bounds
+from below how far two sets differ, removes those from their groups before any set
+is moved.
+
 The sets of a group are stored in a prefix tree. Walking it counts the overlap of
 a common beginning once for all sets below, and leaves a subtree as soon as the
 n-grams that remain cannot make up what is missing. Only links that join two
 families leave the task, at most one per document.
 
 Large groups never meet in one task. Equal sets are one row from the start, and a
-group beyond ``BLOCK_KEYS`` is cut into blocks that all hold its leader, which
-joins nearly all copies of a text. Documents that this leaves apart from their
-leader are then compared with every block of the group, so no link is lost.
+group beyond ``BLOCK_KEYS`` is cut into blocks that all hold its first document.
+In a first round every document joins only the group of its smallest leader, which
+links nearly all copies of a text. The second round takes all groups that still
+hold several families. There documents of another family than the first one's are
+compared with every block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -48,6 +54,8 @@ MERGES = 256
 FILTER_BITS = 25
 # N-grams of the sets that are compared in one tree, about.
 BLOCK_KEYS = 1 << 17
+# Sketches have at most this many bits of places.
+SKETCH_BITS = 13
 # N-grams in the first level of a tree.
 FIRST_LEVEL = 16
 
@@ -105,19 +113,27 @@ def _ordered(hashes: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return np.unique(rank << np.uint64(58) | hashes >> np.uint64(6))
 
 
+def _sketch(distinct: np.ndarray) -> bytes:
+    """How many n-grams of a set fall into each of about half as many ranges of hashes; empty if a count needs two bytes."""
+    bits = min(SKETCH_BITS, max(4, (len(distinct) - 1).bit_length() - 1))
+    counts = np.bincount((distinct >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
 def set_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n`` (set size) and the 128-bit digest ``set_a``, ``set_b`` of every document's set."""
+    """``doc_id``, ``n`` (set size), the 128-bit digest ``set_a``, ``set_b`` and the ``sketch`` of every document's set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes in _text_batches(batches):
             distinct = [np.unique(h) for h in hashes]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(d) for d in distinct), np.int64).reshape(-1, 2)
-            columns = [[len(d) for d in distinct], digests[:, 0], digests[:, 1]]
+            columns = [pa.array(c, pa.int64()) for c in ([len(d) for d in distinct], digests[:, 0], digests[:, 1])]
+            sketches = pa.array([_sketch(d) for d in distinct], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), *[pa.array(c, pa.int64()) for c in columns]], ["doc_id", "n", "set_a", "set_b"]
+                [batch.column(0).cast(pa.int64()), *columns, sketches], ["doc_id", "n", "set_a", "set_b", "sketch"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, set_a long, set_b long")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, set_a long, set_b long, sketch binary")
 
 
 def _bit_table(slots: DataFrame) -> Broadcast:
@@ -176,10 +192,22 @@ def first_keys(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, often: Data
     return _sets_of(docs, ranks, wanted, emit, "doc long, n long, at long, key long")
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted keys, which keep their order; that two n-grams share them is as good as ruled out."""
+    return (keys >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(stored: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(stored.as_buffer(), np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(packed), 8), np.uint8)
+    keys[:, :6] = packed
+    return keys.view(np.uint64).ravel()
+
+
 def whole_sets(docs: DataFrame, ranks: Broadcast, wanted: DataFrame) -> DataFrame:
     """``doc`` and ``keys``, the whole set in order as one binary value, of the documents in ``wanted.doc``."""
     emit = lambda ids, sets: pa.RecordBatch.from_arrays(
-        [ids, pa.array([k.tobytes() for k in sets], pa.binary())], ["doc", "keys"]
+        [ids, pa.array([_packed(k) for k in sets], pa.binary())], ["doc", "keys"]
     )
     return _sets_of(docs, ranks, wanted, emit, "doc long, keys binary")
 
@@ -250,6 +278,64 @@ def joining_links(sets: list[np.ndarray], families: list[int], home: list[bool])
     return links
 
 
+def _runs_of_rows(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Neighbouring rows that are equal in the first ``keys`` columns, which hold whole numbers."""
+    waiting: list[pa.RecordBatch] = []
+    place = None
+    for batch in batches:
+        values = np.stack([batch.column(c).to_numpy() for c in range(keys)])
+        edges = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            if first == last:
+                continue
+            if waiting and values[:, first].tolist() != place:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            place = values[:, first].tolist()
+            waiting.append(batch.slice(first, last - first))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Which sets may link with another one, by their sketches. Sizes must be in ascending order.
+
+    Sketches differ by no more than the sets do, so none that links is missed.
+    """
+    found = np.zeros(len(sizes), bool)
+    ends = np.searchsorted(sizes, sizes * 100 // LEAST_PERCENT, "right")
+    counts = [np.frombuffer(s, np.uint8).astype(np.int32) for s in sketches]
+    for i, end in enumerate(ends.tolist()):
+        for j in range(i + 1, end):
+            if found[i] and found[j]:
+                continue
+            a, b = counts[i], counts[j]
+            if len(a) and len(b):
+                both = int(sizes[i] + sizes[j])
+                apart = np.abs(a - b.reshape(len(a), -1).sum(axis=1)).sum()
+                if apart > both - 2 * -(-LEAST_PERCENT * both // (100 + LEAST_PERCENT)):
+                    continue
+            found[i] = found[j] = True
+    return found
+
+
+def _screened(members: DataFrame, digests: DataFrame) -> DataFrame:
+    """``members`` without those whose sketch fits no other of their group; groups of several blocks stay whole."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _runs_of_rows(batches, keys=1):
+            kept = may_link(group["n"].to_numpy(), group["sketch"].to_pylist())
+            yield from group.select(["leader", "doc", "n"]).filter(pa.array(kept)).combine_chunks().to_batches()
+
+    groups = members.groupBy("leader").agg(F.count("*").alias("size"), F.sum(F.col("n") + 256).alias("weight"))
+    sized = pinned(members.join(groups.where("size > 1"), "leader"))
+    small = sized.where(F.col("weight") <= BLOCK_KEYS)
+    sketched = small.join(digests.select(F.col("doc_id").alias("doc"), "sketch"), "doc").select("leader", "doc", "n", "sketch")
+    together = sketched.repartition("leader").sortWithinPartitions("leader", "n", "doc")
+    kept = together.mapInArrow(screen, "leader long, doc long, n long").distinct()
+    return pinned(kept.union(sized.where(F.col("weight") > BLOCK_KEYS).select("leader", "doc", "n")))
+
+
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``-``b`` that join the families within each block of ``members``.
 
@@ -257,32 +343,13 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        place = None
-        for batch in batches:
-            leaders, blocks = (batch.column(c).to_numpy() for c in (0, 1))
-            cuts = np.flatnonzero((leaders[1:] != leaders[:-1]) | (blocks[1:] != blocks[:-1])) + 1
-            edges = [0, *cuts.tolist(), len(leaders)]
-            links = []
-            for first, last in zip(edges[:-1], edges[1:], strict=True):
-                if first < last and (leaders[first], blocks[first]) != place:
-                    links += found(waiting)
-                    waiting, place = [], (leaders[first], blocks[first])
-                waiting.append(batch.slice(first, last - first))
-            yield as_batch(links)
-        yield as_batch(found(waiting))
-
-    def found(pieces: list[pa.RecordBatch]) -> list[tuple[int, int]]:
-        block = pa.Table.from_batches(pieces) if pieces else []
-        if len(block) < 2:
-            return []
-        docs, families, home = (block[c].to_pylist() for c in ("doc", "family", "home"))
-        stored = [np.frombuffer(k.as_buffer(), np.uint64) for k in block["keys"]]
-        return [(docs[a], docs[b]) for a, b in joining_links(stored, families, home)]
-
-    def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        links = []
+        for block in _runs_of_rows(batches, keys=2):
+            docs, families, home = (block[c].to_pylist() for c in ("doc", "family", "home"))
+            found = joining_links([_unpacked(k) for k in block["keys"]], families, home)
+            links += [(docs[a], docs[b]) for a, b in found]
         sides = zip(*links, strict=True) if links else ([], [])
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in sides], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in sides], ["a", "b"])
 
     rows = members.join(sets, "doc").select("leader", "block", "doc", "family", "home", "keys")
     together = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "doc")
@@ -307,36 +374,43 @@ def groups_by_leader(docs: DataFrame, ranks: Broadcast, nodes: DataFrame) -> Dat
     return pinned(shared.select("leader", "doc", "n").distinct())
 
 
-def similar_pairs(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for the documents ``nodes.doc`` that link with another of them."""
-    ranks = frequency_ranks(docs)
-    members = groups_by_leader(docs, ranks, nodes)
+def _in_blocks(members: DataFrame, thorough: bool) -> DataFrame:
+    """The groups of ``members`` (``leader``, ``doc``, ``n``, ``family``) that hold several families, in blocks.
+
+    The first document of a group is in all its blocks, and with ``thorough`` so
+    is every document of another family than that one's.
+    """
     groups = members.groupBy("leader").agg(
-        F.count("*").alias("size"), F.min("doc").alias("head"), F.sum(F.col("n") + 256).alias("weight")
+        F.min("doc").alias("head"),
+        F.min_by("family", "doc").alias("main"),
+        F.min("family").alias("low"),
+        F.max("family").alias("high"),
+        F.ceil(F.sum(F.col("n") + 256) / BLOCK_KEYS).alias("blocks"),
     )
-    blocks = F.ceil(F.col("weight") / BLOCK_KEYS).cast("int")
-    groups = groups.where("size > 1").select("leader", "head", blocks.alias("blocks"))
-    members = pinned(members.join(groups, "leader").withColumn("own", F.expr("pmod(xxhash64(doc), blocks)")))
-    sets = whole_sets(docs, ranks, members.select("doc"))
-
-    def in_blocks(rows: DataFrame, everywhere: Column) -> DataFrame:
-        all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))
-        spread = rows.withColumn("block", F.explode(F.when(everywhere, all_blocks).otherwise(F.array("own"))))
-        return spread.withColumn("home", F.col("block") == F.col("own"))
-
-    first = in_blocks(members.withColumn("family", F.col("doc")), F.col("doc") == F.col("head"))
-    links = pinned(_linked(first, sets))
+    rows = members.join(groups.where("low < high"), "leader").withColumn("own", F.expr("pmod(xxhash64(doc), blocks)"))
+    everywhere = F.col("doc") == F.col("head")
+    if thorough:
+        everywhere |= F.col("family") != F.col("main")
+    all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))
+    spread = rows.withColumn("block", F.explode(F.when(everywhere, all_blocks).otherwise(F.array("own"))))
+    return pinned(spread.select("leader", "block", "doc", "family", (F.col("block") == F.col("own")).alias("home")))
+
+
+def linked_documents(docs: DataFrame, nodes: DataFrame, digests: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the documents ``nodes.doc`` that link with another of them."""
+    ranks = frequency_ranks(docs)
+    members = _screened(groups_by_leader(docs, ranks, nodes), digests)
+    # Most copies of a text have their smallest leader in common, so their sets move once.
+    nearest = members.groupBy("doc", "n").agg(F.min("leader").alias("leader")).withColumn("family", F.col("doc"))
+    first = _in_blocks(nearest, thorough=False)
+    links = pinned(_linked(first, whole_sets(docs, ranks, first)))
     found = connected_components(links)
-    # Families that meet in a group of several blocks but were not compared across them.
-    cut = members.where("blocks > 1").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-    cut = pinned(cut.withColumn("family", F.coalesce("component", "doc")).drop("component"))
-    heads = cut.where("doc = head").select("leader", F.col("family").alias("main"))
-    apart = cut.join(heads, "leader").withColumn("apart", F.col("family") != F.col("main"))
-    mixed = apart.where("apart").select("leader").distinct()
-    if mixed.isEmpty():
+    # Whatever is still apart in any group is compared there.
+    known = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+    rest = _in_blocks(known.withColumn("family", F.coalesce("component", "doc")).drop("component"), thorough=True)
+    if rest.isEmpty():
         return found
-    more = _linked(in_blocks(apart.join(mixed, "leader"), F.col("apart") | (F.col("doc") == F.col("head"))), sets)
-    return connected_components(pinned(links.union(more)))
+    return connected_components(links.union(_linked(rest, whole_sets(docs, ranks, rest))))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -349,11 +423,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     digests = pinned(set_digests(docs))
     same = ["set_a", "set_b"]
     classes = pinned(digests.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc")))
-    groups = similar_pairs(docs, classes.where("doc is not null"))
+    groups = linked_documents(docs, classes.where("doc is not null"), digests)
     named = classes.join(groups, F.col("doc") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc").alias("component")
     )
-    found = digests.join(named, same, "left")
+    found = digests.drop("sketch").join(named, same, "left")
     own = F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component"))
     return found.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce(own, F.col("doc_id")).alias("component_id")
