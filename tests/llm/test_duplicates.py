@@ -245,4 +245,8 @@ def test_benchmark_occurrences(spark, monkeypatch):
     assert sorted(map(tuple, benchmark_search.contamination_report(frame(spark, docs), tests).collect())) == want
     clean = benchmark_search.without_benchmark(frame(spark, docs), tests)
     assert clean.columns == ["doc_id", "text", "doc", "removed"]
+    nameless = spark.createDataFrame([(None, items[5][1], "x", 1), (None, "clean", "x", 1)], SCHEMA)
+    left = benchmark_search.without_benchmark(frame(spark, docs).union(nameless), tests).collect()
+    assert len(left) == len(docs) + 1 - sum(w[-1] for w in want)
+    assert [r["text"] for r in left if r["doc_id"] is None] == ["clean"]
     assert benchmark_search.contamination_report(frame(spark, docs), tests.limit(0)).where("contaminated").count() == 0

@@ -7,10 +7,11 @@ contains lets it skip nearly a whole pattern length. Where no jump is allowed,
 the block selects the few patterns that end in it, and these are compared byte
 by byte, so every reported occurrence is exact.
 
-Many places of a text buffer are searched at once with NumPy. Benchmark items
-are collected in blocks of ``BLOCK_BYTES``, each broadcast by itself, and the
-documents pass through one search per block: no shuffle, and no step whose
-memory grows with the benchmark or the corpus.
+Many places of a text buffer are searched at once with NumPy. Benchmark items are
+read by the driver in blocks of ``BLOCK_BYTES``, each broadcast by itself, and the
+documents pass through one search per block, without a shuffle. Memory does not
+grow with the corpus, but a task holds the tables of all blocks: some tens of MB
+for every MB of benchmark text.
 """
 
 from __future__ import annotations
@@ -228,6 +229,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage, also where these have no id."""
     found = benchmark_occurrences(docs, items, window).where(F.size("spans") > 0)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    hits = found.select(F.col("doc_id").alias("hit doc_id"), F.xxhash64("text").alias("hit text")).distinct()
+    same = F.expr("cast(doc_id as long) <=> `hit doc_id` and xxhash64(text) = `hit text`")
+    return docs.join(hits, same, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
