@@ -69,7 +69,7 @@ class Patterns:
         starts, ends = bounds.T
         self.least = int((ends - starts).min())
         self.block = min(8, self.least - 1)
-        self.shifts = np.full(1 << HASH_BITS, self.least - self.block + 1, np.int64)
+        self.shifts = np.full(1 << HASH_BITS, self.least - self.block + 1, np.int32)
         blocks = self._blocks(buffer)
         for left in range(self.least - self.block, -1, -1):
             self.shifts[self._hash(blocks[starts + self.least - self.block - left])] = left

@@ -145,8 +145,8 @@ def _bit_table(slots: DataFrame) -> Broadcast:
     return slots.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
-def _bits(table: Broadcast) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(table.value, np.uint8), bitorder="little").view(bool)
+def _is_set(table: Broadcast, slots: np.ndarray) -> np.ndarray:
+    return np.frombuffer(table.value, np.uint8)[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
 
 
 def _sets_of(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, emit: Callable, schema: str) -> DataFrame:
@@ -161,8 +161,7 @@ def _sets_of(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, emit: Callabl
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits = np.frombuffer(ranks.value, np.uint8)
-        bits = _bits(chosen)
-        some = (b.filter(pa.array(bits[b.column(2).to_numpy()])) for b in batches)
+        some = (b.filter(pa.array(_is_set(chosen, b.column(2).to_numpy()))) for b in batches)
         for batch, hashes in _text_batches(b for b in some if b.num_rows):
             yield emit(batch.column(0), [_ordered(h, digits) for h in hashes])
 
@@ -184,7 +183,7 @@ def first_keys(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, often: Data
         keys = np.concatenate([k[:n] for k, n in zip(sets, firsts, strict=True)]).view(np.int64)
         row = np.repeat(np.arange(len(sets)), firsts)
         if chosen is not None:
-            some = _bits(chosen)[keys & (1 << FILTER_BITS) - 1]
+            some = _is_set(chosen, keys & (1 << FILTER_BITS) - 1)
             row, at, keys = row[some], at[some], keys[some]
         columns = [ids.take(pa.array(row)), pa.array(sizes[row]), pa.array(at), pa.array(keys)]
         return pa.RecordBatch.from_arrays(columns, ["doc", "n", "at", "key"])
