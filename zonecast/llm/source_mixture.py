@@ -68,7 +68,7 @@ def document_copies(
         F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
-    placed = pinned(ranked(sizes, ["unnamed", "source"], ["size", "draw", "doc_id"]))
+    placed = pinned(ranked(pinned(sizes), ["unnamed", "source"], ["size", "draw", "doc_id"]))
     sources = placed.groupBy("unnamed", "source").agg(F.sum("size").alias("source_size"))
     unit = 1 << UNIT_BITS
     rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * unit)).otherwise(0)
