@@ -73,3 +73,20 @@ def test_files_version_follows_the_files(spark, tmp_path):
     (tmp_path / "a").write_text("22")
     assert files_version(spark, str(tmp_path)) != first
     assert read_if_present(spark, str(tmp_path / "none"), "x int") is None
+
+
+def test_files_with_one_header_are_read_together(spark, tmp_path):
+    from zonecast.sources import read_trips_csv
+
+    # Made-up records: every file holds its number and one record that all share.
+    for i in range(30):
+        names = "VendorID,passenger_count" if i % 2 else "Passenger Count,vendor_id"
+        (tmp_path / f"{i:03}.csv").write_text(f"{names}\n{i},{i}\n7,7\n")
+    (tmp_path / "empty.csv").write_text("")
+    trips = read_trips_csv(spark, str(tmp_path))
+    # Once for the records and once for where their blocks begin.
+    assert trips._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 4
+    rows = sorted(tuple(r)[:2] for r in trips.select("trip_id", "vendor_id").collect())
+    assert len(rows) == 60 and len({r[0] for r in rows}) == 30
+    firsts = [v for _, v in sorted({r for r in rows})]
+    assert firsts == [0, 7, *(i for i in range(1, 30) if i != 7)]

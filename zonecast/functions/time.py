@@ -99,3 +99,10 @@ def normalize_weekday(text: Column | str) -> Column:
     lowered = F.array(*[F.lit(n.lower()) for n in WEEKDAY_NAMES])
     pos = F.array_position(lowered, cleaned)
     return F.when(pos > 0, F.get(names, (pos - 1).cast("int")))
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock time, with its fraction; no time zone is involved."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)

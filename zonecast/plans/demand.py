@@ -314,17 +314,19 @@ def answerable() -> Column:
     return F.coalesce(F.col("slot").between(1, 12), F.lit(False)) & normalize_weekday("weekday").isNotNull()
 
 
-def usable_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def usable_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split requests into usable ones (slot 1..12, a weekday name) and rejects.
 
     The weekday is normalised (white space trimmed, case ignored); a request
     is rejected when its slot is missing or out of range or its weekday is not
-    a full English weekday name. Returns (usable, rejected request_ids).
+    a full English weekday name. Returns (usable, rejected request_ids); the
+    usable ones also have the columns named in ``keep``.
     """
     usable = requests.where(answerable()).select(
         "request_id",
         F.col("slot").cast("int").alias("slot"),
         normalize_weekday("weekday").alias("weekday"),
+        *keep,
     )
     return usable, requests.where(~answerable()).select("request_id")
 
@@ -478,16 +480,16 @@ def demand_model_path(spark: SparkSession, data_dir: str, k: int = K_ZONES, roun
     return work_path(spark, "demand_models", fingerprint(source, files_version(spark, source), k, rounds))
 
 
-def model_table(m) -> DataFrame:
-    """The demand model as one table: zone, feature, value, n.
+def model_table(counts: DataFrame, k: int) -> DataFrame:
+    """The demand model as one table (zone, feature, value, n) from its count cube.
 
     Feature 'zone' (value '') holds n(z) for every zone 1..k, empty ones too;
     'slot' and 'weekday' rows hold the per-zone counts that occur.
     """
-    zones = bayes.zone_counts(m.counts, m.k).select(
+    zones = bayes.zone_counts(counts, k).select(
         "zone", F.lit("zone").alias("feature"), F.lit("").alias("value"), F.col("n_trips").alias("n")
     )
-    return zones.unionByName(bayes.zone_feature_counts(m.counts))
+    return zones.unionByName(bayes.zone_feature_counts(counts))
 
 
 def demand_model_tables(
@@ -501,7 +503,7 @@ def demand_model_tables(
     path = path or demand_model_path(spark, data_dir, k, rounds)
     m = zone_model(spark, data_dir, k, rounds)
     kmeans.centroids_frame(spark, m.centroids).coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
-    model_table(m).coalesce(1).write.mode("overwrite").parquet(f"{path}/counts")
+    model_table(m.counts, m.k).coalesce(1).write.mode("overwrite").parquet(f"{path}/counts")
     return spark.read.parquet(f"{path}/counts")
 
 

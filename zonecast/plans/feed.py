@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.storagelevel import StorageLevel
 
-from zonecast.functions.time import parse_trip_time
+from zonecast.functions.time import epoch_seconds, parse_trip_time
 from zonecast.operators import features as feat
 from zonecast.operators import sketches
 from zonecast.plans.common import K_ZONES, ROUNDS, zone_model
@@ -142,3 +143,24 @@ def approx_top_pickup_points(spark: SparkSession, data_dir: str, min_share: floa
 def approx_hours_quantiles_by_zone(spark: SparkSession, data_dir: str, k: int = K_ZONES, rounds: int = ROUNDS) -> DataFrame:
     """Per demand zone: n_trips, approximate median and 90th percentile of hours."""
     return sketches.hours_quantiles(zone_model(spark, data_dir, k, rounds).zoned)
+
+
+def feed_outages(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """Periods of more than ``minutes`` in which a meter vendor sent no record, to tell a broken feed from low demand.
+
+    ``silent_until`` is null where the vendor was still silent at the end of the
+    feed. The first and last record of each clock hour say all there is to know
+    about longer silences, so only these, a few per day, are put in order.
+    """
+    if minutes < 60:
+        raise ValueError("silences are only seen between clock hours")
+    records = read_table(spark, data_dir, "trip_records").select("vendor_id", "received_at")
+    hours = records.groupBy("vendor_id", F.to_date("received_at"), F.hour("received_at")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy("vendor_id").orderBy("first"))
+    feed_end = F.max("last").over(Window.partitionBy())
+    gaps = hours.select("vendor_id", F.col("last").alias("silent_from"), following.alias("silent_until"), feed_end.alias("feed_end"))
+    silent = epoch_seconds(F.coalesce("silent_until", "feed_end")) - epoch_seconds("silent_from")
+    found = gaps.withColumn("minutes", (silent * 1_000_000).cast("double") / 60e6).where(F.col("minutes") > minutes)
+    return found.select("vendor_id", "silent_from", "silent_until", "minutes")
