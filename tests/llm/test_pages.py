@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
+import time
 
 from zonecast.llm import page_wrappers as pages
 
@@ -50,24 +50,28 @@ def test_class_words_do_not_hide_the_article(spark):
         assert r["text"] == (f"{own} {own}" if "inner" in r["url"] else own)
 
 
-def test_text_of_the_template_is_left_out(spark):
-    body = "<body><article><h1>Title {0}</h1><p>{1}</p><p>Ask before you copy.</p><p>End {0}</p></article></body>"
-    rows = [(i, f"http://one.example/{i}", body.format(i, f"story {i} " * 9)) for i in range(24)]
-    # Copies of one article have all their text in common, which does not make it a template.
-    rows += [(100 + i, f"http://two.example/{i}", body.format(1, "story")) for i in range(24)]
-    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
-    want = {i: f"Title {i}\n\n{(f'story {i} ' * 9).strip()}\n\nEnd {i}" for i in range(24)}
-    want |= {100 + i: "Title 1\n\nstory\n\nAsk before you copy.\n\nEnd 1" for i in range(24)}
-    assert {r["page_id"]: r["text"] for r in pages.extract_main_text(table).collect()} == want
-
-
-def test_frequent_texts_outlast_many_rare_ones(monkeypatch):
-    monkeypatch.setattr(pages, "COUNTED_TEXTS", 20)
-    digests, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for i in range(100):
-        new = np.array([7, *range(1000 + 5 * i, 1005 + 5 * i)])
-        digests, times = pages.counted_texts([digests, new], [times, np.ones(6, np.int64)])
-    assert len(digests) <= 20 and 70 <= times[digests == 7][0] <= 100
+def test_headings_that_pages_share_stay(spark):
+    page = "<body><article><h1>Title {0}</h1><p>{1}</p><h2>Ingredients</h2><p>End {0}</p></article></body>"
+    rows = [(n + i, f"http://{n}.example/{i}", page.format(i, "story " * 9)) for n in (9, 100) for i in range(n)]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 109 and all("\n\nIngredients\n\nEnd" in r["text"] for r in found)
+
+
+def extracted(page):
+    return "\n\n".join(pages.text_blocks(pages.parse(page), []))
+
+
+def test_broken_pages_keep_their_text():
+    assert extracted("<p title=don't>Hello one</p><p>second it's fine</p><p>third</p>") == "Hello one\n\nsecond it's fine\n\nthird"
+    assert extracted("<p title=don't>Hello</p>") == "Hello"
+    assert extracted("<p title = 'a > b' class=\"c>d\">Hello</p><br/>you") == "Hello\n\nyou"
+    for tag in ("div", "b", "x-y"):
+        deep = f"<body><p>before</p>{f'<{tag}>' * 100_000}inside{f'</{tag}>' * 100_000}<p>after</p></body>"
+        assert extracted(deep) == "before\n\ninside\n\nafter"
+    start = time.monotonic()
+    for part in ("<a ", "<script ", "<!-", "<a b='", "</"):
+        assert extracted("text" + part * (1_000_000 // len(part))).startswith("text")
+    assert time.monotonic() - start < 30
 
 
 def test_all_class_words_make_the_kind(spark):

@@ -10,8 +10,7 @@ way, so every task folds its own pages and only small wrappers are shuffled.
 
 The element whose slots hold the host's articles is then located in each page,
 and its text is taken block by block, without menus, forms, comments and the
-like. Wrappers also count the digests of text blocks: a block that stays the same
-on most pages of a host is part of the template and left out.
+like. Text that pages have in common stays: it may as well be a subheading.
 """
 
 from __future__ import annotations
@@ -23,17 +22,17 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is no mark-up, tags, and text.
+# Comments, elements whose content is no mark-up, tags, and text. Quotes only count behind an equals sign, and
+# what is left open at the end of a page ends there, so no place is read twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
@@ -57,10 +56,8 @@ CONTENT_WORDS = {"article", "main"}
 NEVER_ASIDE = {"html", "body", "main", "article"}
 # An element with such a word is no aside if it has this share of the host's text.
 ARTICLE_SHARE = 0.75
-# Text is part of the template if at least so many pages and half of the host's pages have it.
-TEMPLATE_PAGES = 10
-# Different texts counted for a host at a time; the rarest give way.
-COUNTED_TEXTS = 1 << 16
+# Elements nested deeper lie in the last one open, as browsers also limit depth.
+MOST_DEPTH = 200
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"html", "article", "aside", "blockquote", "body", "dl", "div", "footer", "form", "header", "main", "nav", "ol", "section", "table", "td", "th", "ul"}
@@ -87,6 +84,8 @@ def parse(page: str) -> Element:
     """A page as a tree; tags left open or closed twice are mended as browsers do."""
     root = Element("page", "")
     open_ = [root]
+    counts: Counter[str] = Counter()
+    too_deep: Counter[str] = Counter()
     for match in _TOKEN.finditer(page):
         text = match[5]
         if text is not None:
@@ -96,24 +95,36 @@ def parse(page: str) -> Element:
             continue
         tag = match[3].lower()
         if match[2]:
-            if any(e.tag == tag for e in open_[1:]):
-                while open_.pop().tag != tag:
-                    pass
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif counts[tag]:
+                _close(open_, counts, max(i for i, e in enumerate(open_) if e.tag == tag))
             continue
         ends = ENDS.get(tag, set()) | (set() if tag in INLINE else {"p"})
-        for i in range(len(open_) - 1, 0, -1):
+        for i in range(len(open_) - 1, 0, -1) if any(counts[e] for e in ends) else ():
             if open_[i].tag in ends:
-                del open_[i:]
+                _close(open_, counts, i)
                 break
             if open_[i].tag in HOLDS:
                 break
         element = Element(tag, match[4])
         open_[-1].children.append(element)
-        if tag not in VOID and not match[4].endswith("/"):
+        if tag in VOID or match[4].endswith("/"):
+            continue
+        if len(open_) > MOST_DEPTH:
+            too_deep[tag] += 1
+        else:
             open_.append(element)
+            counts[tag] += 1
     return root
 
 
+def _close(open_: list[Element], counts: Counter[str], first: int) -> None:
+    """End the open elements from one on."""
+    counts.subtract(e.tag for e in open_[first:])
+    del open_[first:]
+
+
 def without_asides(element: Element, articles: set[str]) -> Element:
     """The element with all asides inside it marked, where those of the kinds in ``articles`` are none."""
     for child in element.children:
@@ -257,95 +268,30 @@ def text_blocks(page: Element, path: list[str]) -> list[str]:
     return blocks
 
 
-def text_digest(text: str) -> int:
-    """A signed 64-bit digest."""
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
-
-
-def main_text(page: Element, path: list[str], template: set[int] = frozenset()) -> str:
-    """``text_blocks`` without those whose digests are in ``template``, parted by an empty line.
-
-    A page that has half its text or more in common with the others is a copy of
-    an article and stays whole.
-    """
-    blocks = text_blocks(page, path)
-    own = [b for b in blocks if text_digest(b) not in template] if template else blocks
-    return "\n\n".join(own if 2 * sum(map(len, own)) > sum(map(len, blocks)) else blocks)
-
-
-def counted_texts(digests: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Different digests and how often each came.
-
-    If they are more than ``COUNTED_TEXTS``, all counts fall by that of the first
-    one too many. What is on half of the pages stays far above that.
-    """
-    found, place = np.unique(np.concatenate(digests), return_inverse=True)
-    total = np.bincount(place, np.concatenate(times), len(found)).astype(np.int64)
-    if len(found) > COUNTED_TEXTS:
-        total -= np.partition(total, -COUNTED_TEXTS - 1)[-COUNTED_TEXTS - 1]
-    return found[total > 0], total[total > 0]
-
-
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` from all pages with the columns ``host`` and ``html``.
-
-    ``wrapper`` is a JSON text with the elements and the digests of template texts.
-    """
-    kinds = {"host": pa.string(), "share": pa.int32(), "wrapper": pa.string(), "pages": pa.int64(), "digests": pa.binary(), "times": pa.binary()}
+    """``host`` and ``wrapper``, a JSON text, from all pages with the columns ``host`` and ``html``."""
+    schema = "host string, share int, wrapper string"
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list] = {}
-        texts: dict[str, list[np.ndarray]] = {}
-        waiting: dict[str, list[int]] = {}
-        n_pages: Counter[str] = Counter()
-
-        def count(host: str) -> None:
-            new = np.array(waiting.pop(host, []), np.int64)
-            old = texts.get(host, [new[:0], new[:0]])
-            texts[host] = counted_texts([old[0], new], [old[1], np.ones(len(new), np.int64)])
-
         for batch in batches:
             for host, html_text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                page = parse(html_text)
-                wrapper = page_wrapper(page)
+                wrapper = page_wrapper(parse(html_text))
                 found[host] = align(found[host], wrapper) if host in found else wrapper
-                n_pages[host] += 1
-                waiting.setdefault(host, []).extend({text_digest(b) for b in text_blocks(page, [])})
-                if len(waiting[host]) > COUNTED_TEXTS:
-                    count(host)
-        for host in list(waiting):
-            count(host)
-        share = TaskContext.get().partitionId() % 64
-        rows = [
-            {"host": h, "share": share, "wrapper": json.dumps(w), "pages": n_pages[h]}
-            | {k: v.tobytes() for k, v in zip(("digests", "times"), texts[h], strict=True)}
-            for h, w in found.items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
-
-    def merged(part: pa.Table) -> dict:
+        shares = pa.array([TaskContext.get().partitionId() % 64] * len(found), pa.int32())
+        wrappers = pa.array([json.dumps(w) for w in found.values()], pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), shares, wrappers], ["host", "share", "wrapper"])
+
+    def merge(part: pa.Table) -> pa.Table:
         # Sorted, because the order of rows after a shuffle is not fixed.
         first, *rest = (json.loads(w) for w in sorted(part["wrapper"].to_pylist()))
         for wrapper in rest:
             first = align(first, wrapper)
-        counts = ([np.frombuffer(x, np.int64) for x in part[c].to_pylist()] for c in ("digests", "times"))
-        digests, times = counted_texts(*counts)
-        row = part.slice(0, 1).select(["host", "share"]).to_pylist()[0]
-        return row | {"wrapper": first, "pages": sum(part["pages"].to_pylist()), "digests": digests, "times": times}
-
-    def merge(part: pa.Table) -> pa.Table:
-        row = merged(part)
-        row |= {"wrapper": json.dumps(row["wrapper"]), "digests": row["digests"].tobytes(), "times": row["times"].tobytes()}
-        return pa.Table.from_pylist([row], pa.schema(kinds))
-
-    def finish(part: pa.Table) -> pa.Table:
-        row = merged(part)
-        template = row["digests"][row["times"] >= max(TEMPLATE_PAGES, row["pages"] / 2)]
-        return pa.table({"host": [row["host"]], "wrapper": [json.dumps([row["wrapper"], template.tolist()])]})
+        return part.slice(0, 1).select(["host", "share"]).append_column("wrapper", pa.array([json.dumps(first)]))
 
-    schema = "host string, share int, wrapper string, pages long, digests binary, times binary"
     parts = pages.where("html is not null").select("host", "html").mapInArrow(fold, schema)
-    return parts.groupBy("host", "share").applyInArrow(merge, schema).groupBy("host").applyInArrow(finish, "host string, wrapper string")
+    some = parts.groupBy("host", "share").applyInArrow(merge, schema)
+    return some.groupBy("host").applyInArrow(merge, schema).drop("share")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -358,16 +304,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select("page_id", "url", "html", host.alias("host"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, tuple[list[str], set[str], set[int]]] = {None: ([], set(), set())}
+        known: dict[str | None, tuple[list[str], set[str]]] = {None: ([], set())}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if wrapper not in known:
-                    elements, template = json.loads(wrapper)
-                    inferred, articles = settled(elements)
-                    known[wrapper] = content_path(inferred), articles, set(template)
-                path, articles, template = known[wrapper]
-                texts.append(main_text(without_asides(parse(page or ""), articles), path, template))
+                    inferred, articles = settled(json.loads(wrapper))
+                    known[wrapper] = content_path(inferred), articles
+                path, articles = known[wrapper]
+                texts.append("\n\n".join(text_blocks(without_asides(parse(page or ""), articles), path)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     joined = keyed.join(host_wrappers(keyed), "host", "left").select("page_id", "url", "html", "wrapper")
