@@ -18,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 VOCABULARY = "word_bpe_49k.json"
-MOST_WORDS = 1_000_000
+# A little below the size at which Python doubles the dictionary.
+MOST_WORDS = 650_000
 TEXT_STEP = 1_000_000
 
-# Latin letters that are their own composed form and have a one-letter lower case.
-_PLAIN = re.compile("[a-zß-öø-ķ]+")
+# Latin letters that are their own composed form and have a one-letter lower case, with a mark after them or not.
+_PLAIN = re.compile("[a-zß-öø-ķ]+[.,]?")
 # Python splits at these characters and the tokenizers do not.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -60,7 +61,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.numbers = _WordNumbers()
-        self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
+        self.ids, self.starts, self.lengths = array("I"), array("i"), array("i")
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -68,24 +69,24 @@ class WordEncoder:
     def _learn(self) -> None:
         """Store the ids of the words numbered since the last call."""
         words, self.numbers.new = self.numbers.new, []
-        found: dict[str, list[int]] = {}
-        # A plain word is one unit for the tokenizer, whose last token says so: many can be encoded as one text.
-        stems = {w: w[:-1] if w[-1] in ".," and len(w) > 1 else w for w in words}
-        plain = list({s for s in stems.values() if _PLAIN.fullmatch(s)})
+        starts, lengths = np.zeros(len(words), np.int32), np.zeros(len(words), np.int32)
+        plain, rest = [], []
+        for place, word in enumerate(words):
+            (plain if _PLAIN.fullmatch(word) else rest).append(place)
+        # The last token of a plain word or mark says so: many can be encoded as one text and told apart.
         for i in range(0, len(plain), 1000):
-            some = plain[i : i + 1000]
+            some = [words[place] for place in plain[i : i + 1000]]
             ids = np.array(self._whole([" ".join(some)])[0], dtype=np.uint32)
-            parts = np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1)
-            found.update(zip(some, (p.tolist() for p in parts), strict=True))
-        marks = dict(zip(".,", self._whole([".", ","]), strict=True))
-        rest = [w for w, s in stems.items() if s not in found]
-        others = dict(zip(rest, self._whole(rest), strict=True))
-        for word in words:
-            stem = stems[word]
-            ids = others[word] if word in others else found[stem] + (marks[word[-1]] if stem != word else [])
-            self.starts.append(len(self.ids))
-            self.lengths.append(len(ids))
+            units = np.cumsum([2 if w[-1] in ".," else 1 for w in some])
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1)[units - 1]
+            lengths[plain[i : i + 1000]] = sizes = np.diff(ends, prepend=0)
+            starts[plain[i : i + 1000]] = len(self.ids) + ends - sizes
+            self.ids.frombytes(ids.tobytes())
+        for place, ids in zip(rest, self._whole([words[place] for place in rest]), strict=True):
+            starts[place], lengths[place] = len(self.ids), len(ids)
             self.ids.extend(ids)
+        self.starts.frombytes(starts.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
 
     def _by_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.numbers) > MOST_WORDS:
@@ -100,9 +101,9 @@ class WordEncoder:
             self._learn()
         if not words:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        lengths = np.frombuffer(self.lengths, np.int64)[numbers]
+        lengths = np.frombuffer(self.lengths, np.int32)[numbers]
         until = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(np.frombuffer(self.starts, np.int64)[numbers] - until[:-1], lengths)
+        places = np.repeat(np.frombuffer(self.starts, np.int32)[numbers] - until[:-1], lengths)
         places += np.arange(until[-1])
         return np.frombuffer(self.ids, np.uint32)[places], np.diff(until[ends])
 

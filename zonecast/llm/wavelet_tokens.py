@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 
 from zonecast.llm.token_ids import tokenizer_file, word_encoder
 
-SHARD_TOKENS = 1 << 21
+# Small enough for a plane's ids to stay in the processor's cache.
+SHARD_TOKENS = 1 << 19
 BLOCK_BITS = 512
 
 SHARD_SCHEMA = (
