@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import canon, run_duckdb, spark_rows
-from zonecast.plans import demand, evaluation, feed, live, surcharge
+from zonecast.plans import demand, evaluation, feed, live, rides, surcharge
 from zonecast.plans.sql import expected_sql
 from zonecast.streaming import feed as streams
 
-JOB_MODULES = (feed, demand, live, evaluation, surcharge, streams)
+JOB_MODULES = (feed, demand, live, rides, evaluation, surcharge, streams)
 EXPECTED = expected_sql()
 
 

@@ -184,3 +184,16 @@ def test_replaced_file_raises(spark, tiny_dir, feed_dir):
     write_chunk(spark, schema, target, 0, chunks[1])
     with pytest.raises(ValueError, match="replaced"):
         streams.streaming_trip_dedup(spark, data, folder=os.path.join(data, "run"))
+
+
+def test_surge_alerts_do_not_depend_on_batches_or_restarts(spark, tiny_dir, feed_dir):
+    data, schema, target, chunks = feed_dir
+    # Few zones, so that the small feed has hours with many trips in one.
+    fit = {"k": 2, "rounds": 2}
+    for i, chunk in enumerate(chunks):
+        write_chunk(spark, schema, target, i, chunk)
+    whole = streams.demand_surge_alerts(spark, data, folder=os.path.join(data, "whole"), **fit)
+    cut = streams.demand_surge_alerts(spark, data, folder=os.path.join(data, "cut"), max_files_per_trigger=1, **fit)
+    again = streams.demand_surge_alerts(spark, data, folder=os.path.join(data, "cut"), **fit)
+    assert whole.count() > 0
+    assert sorted(whole.collect()) == sorted(cut.collect()) == sorted(again.collect())

@@ -106,3 +106,8 @@ def epoch_seconds(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
+
+
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The wall-clock time that whole seconds from 1970-01-01 00:00 stand for, as a ``TIMESTAMP_NTZ``."""
+    return F.timestamp_add("SECOND", _col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

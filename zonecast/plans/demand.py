@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonecast.functions.time import normalize_weekday
-from zonecast.operators import bayes, kmeans
+from zonecast.operators import bayes, kmeans, seeding
 from zonecast.operators.features import demand_features
 from zonecast.plans.common import (
     ALPHA,
@@ -47,6 +47,13 @@ def seed_random(spark: SparkSession, data_dir: str, k: int = K_ZONES, seed: int
     return kmeans.seed_random(_features(spark, data_dir), k, seed)
 
 
+def seed_spread(spark: SparkSession, data_dir: str, k: int = K_ZONES, seed: int = 42) -> DataFrame:
+    """k well-spread seeds at different pickup points, so that the zone fit wastes none and ends with tighter zones."""
+    seeds = seeding.spread_seeds(usable_trips(spark, data_dir), k, seed)
+    rows = [(zone, *s) for zone, s in enumerate(seeds, start=1)]
+    return spark.createDataFrame(rows, "zone bigint, trip_id bigint, lat double, lon double")
+
+
 def assign_zones(spark: SparkSession, data_dir: str, k: int = K_ZONES) -> DataFrame:
     """Every usable trip labelled with its nearest seed centroid, before any round."""
     trips = usable_trips(spark, data_dir)

@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.window import Window
 
 from zonecast.functions.time import fractional_hour, parse_trip_time, time_slot, weekday_name
 from zonecast.operators import bayes, kmeans, logistic
@@ -231,6 +232,7 @@ def _usable(stream: DataFrame) -> DataFrame:
             fractional_hour("pickup_ts").alias("hours"),
             weekday_name("pickup_ts").alias("weekday"),
             time_slot("pickup_ts").alias("slot"),
+            "pickup_ts",
         )
     )
 
@@ -264,6 +266,63 @@ def streaming_zone_demand_counts(
     return _total_counts(run, schema)
 
 
+def surge_alerts(counts: DataFrame, days: int = 7) -> DataFrame:
+    """Zones and hours with far more pickups than the same hour of the ``days`` before: more than three deviations.
+
+    ``counts`` has ``zone``, ``hour_start`` and ``n_trips``, one row per zone and hour
+    with trips. Days on which no zone had a trip say nothing about what is usual,
+    so an hour with such a day before it raises no alert.
+    """
+    day = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date"))
+    hours = counts.withColumn("day", day)
+    before = Window.orderBy("day").rangeBetween(-days, -1)
+    # One row per day of the feed.
+    followed = hours.select("day").distinct().withColumn("known", F.count("*").over(before)).where(F.col("known") == days)
+    same_hour = Window.partitionBy("zone", F.hour("hour_start")).orderBy("day").rangeBetween(-days, -1)
+    usual = F.coalesce(F.sum("n_trips").over(same_hour), F.lit(0)) / F.lit(float(days))
+    found = hours.withColumn("usual", usual).where(F.col("n_trips") > F.col("usual") + 3 * F.sqrt(F.col("usual") + 1))
+    return found.join(followed, "day", "left_semi").select("zone", "hour_start", "n_trips", "usual")
+
+
+def demand_surge_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = K_ZONES,
+    rounds: int = ROUNDS,
+    folder: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Watch the feed for zones with far more pickups in an hour than usual, with a stored, fixed zone model.
+
+    Every batch writes the whole list of alerts that stand after it to
+    ``alerts/batch_id=<id>``: a late trip counts in its own hour and may add,
+    change or withdraw alerts. The result is the latest list.
+    """
+    source = table_path(data_dir, "trip_records")
+    run = StreamRun(spark, "demand_surge_alerts", source, folder, (k, rounds))
+    check_unchanged(run, source)
+    centroids = kmeans.collect_centroids(_model_of_run(run, data_dir, k, rounds)[0])
+
+    def count(trips: DataFrame) -> DataFrame:
+        zoned = kmeans.assign_zones(_usable(trips), centroids)
+        hour = F.window("pickup_ts", "1 hour").start.alias("hour_start")
+        return zoned.groupBy("zone", hour).agg(F.count(F.lit(1)).alias("n_trips"))
+
+    schema = "zone bigint, hour_start timestamp_ntz, n_trips bigint"
+    write_counts = _count_writer(run, count, schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_counts(batch, batch_id)
+        alerts = surge_alerts(_total_counts(run, schema))
+        alerts.coalesce(1).write.mode("overwrite").parquet(f"{run.path('alerts')}/batch_id={batch_id}")
+
+    _run(run, read_stream(spark, source, TRIP_RECORDS, max_files_per_trigger), write, trigger)
+    alerts = _read(run, "alerts", "zone bigint, hour_start timestamp_ntz, n_trips bigint, usual double, batch_id bigint")
+    latest = _read(run, "counts", f"{schema}, batch_id bigint").agg(F.max("batch_id")).first()[0]
+    return alerts.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
 def streaming_surcharge_scoring(
     spark: SparkSession,
     data_dir: str,
