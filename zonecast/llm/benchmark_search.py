@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.worker_memory import tidy
+
 WINDOW = 10
 BLOCK_BYTES = 1 << 20
 TEXT_BYTES = 4 << 20
@@ -211,7 +213,7 @@ def benchmark_occurrences(docs: DataFrame, items: DataFrame, window: int = WINDO
                 for i in range(0, batch.num_rows, rows):
                     yield _search(names, patterns, batch.slice(i, rows))
 
-        found = found.mapInArrow(search, SCHEMA)
+        found = found.mapInArrow(tidy(search), SCHEMA)
     return found
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from zonecast.llm.columns import pinned
 from zonecast.llm.token_ids import tokenizer_file, word_encoder
+from zonecast.llm.worker_memory import tidy
 
 DIMENSIONS = 4
 BITS = 15
@@ -86,7 +87,7 @@ def curve_order(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> D
                     ["doc_id", "place", "ids", "width"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, place long, ids binary, width int")
+    return docs.select("doc_id", "text").mapInArrow(tidy(encoded), "doc_id long, place long, ids binary, width int")
 
 
 def fill_sequences(docs: Iterator[tuple[int | None, np.ndarray]], length: int) -> Iterator[list[tuple]]:
@@ -152,7 +153,7 @@ def pack_along_curve(docs: DataFrame, length: int, end_id: int, tokenizer: str |
     # The range partitioning reads its input twice, so the encoded documents are written first.
     placed = pinned(curve_order(docs, end_id, tokenizer))
     ordered = placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    return ordered.mapInArrow(packed, PIECE_SCHEMA)
+    return ordered.mapInArrow(tidy(packed), PIECE_SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

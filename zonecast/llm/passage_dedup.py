@@ -38,6 +38,7 @@ from zonecast.llm.columns import bind, pinned
 from zonecast.llm.shingles import RangeHashes
 from zonecast.llm.spans import SPANS, cut_spans, document_key, joined_spans
 from zonecast.llm.suffix_arrays import repeated_starts
+from zonecast.llm.worker_memory import tidy
 
 LENGTH = 400
 KEY_BYTES = 200
@@ -93,7 +94,7 @@ def _stretches(rows: DataFrame, length: int) -> DataFrame:
                     ["doc", "mark", "start", "n", "key", "digest"],
                 )
 
-    return rows.mapInArrow(find, "doc long, mark long, start int, n int, key long, digest long")
+    return rows.mapInArrow(tidy(find), "doc long, mark long, start int, n int, key long, digest long")
 
 
 def _runs(flags: np.ndarray) -> list[dict[str, int]]:
@@ -151,7 +152,7 @@ def _shard_runs(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     order = ["key", "share", "doc", "mark", "start"]
     dealt = pieces.select(*order, "digest", "shards", "piece").repartition("key", "share")
     return dealt.sortWithinPartitions(*order).mapInArrow(
-        search, f"key long, digest long, shards long, doc long, mark long, start int, runs {SPANS}, windows binary"
+        tidy(search), f"key long, digest long, shards long, doc long, mark long, start int, runs {SPANS}, windows binary"
     )
 
 
@@ -199,7 +200,7 @@ def _merged_runs(found: DataFrame, keep_first: bool) -> DataFrame:
     dealt_schema = pa.schema({**longs, "start": pa.int32(), "at": pa.binary(), "hashes": pa.binary()})
     several = found.where("shards > 1").select(*own, "shards", "windows")
     dealt = several.mapInArrow(
-        deal, "key long, part long, digest long, doc long, mark long, start int, at binary, hashes binary"
+        tidy(deal), "key long, part long, digest long, doc long, mark long, start int, at binary, hashes binary"
     )
     return dealt.groupBy("key", "part").applyInArrow(
         merge, f"key long, digest long, doc long, mark long, start int, runs {SPANS}"
@@ -279,7 +280,7 @@ def repeated_word_spans(docs: DataFrame, words: int, keep_first: bool = False) -
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.string())], batch.schema.names)
 
     rows = docs.select(*document_key(), "text")
-    return _repeats(rows.mapInArrow(code, "doc long, mark long, text string"), words * CODE_BYTES, keep_first)
+    return _repeats(rows.mapInArrow(tidy(code), "doc long, mark long, text string"), words * CODE_BYTES, keep_first)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -41,6 +41,7 @@ from pyspark.sql.window import Window
 from zonecast.llm.columns import pinned
 from zonecast.llm.components import connected_components
 from zonecast.llm.shingles import shingle_hashes
+from zonecast.llm.worker_memory import tidy
 
 WORDS = 5
 LEAST_PERCENT = 75
@@ -98,7 +99,7 @@ def frequency_ranks(docs: DataFrame) -> Broadcast:
         yield pa.RecordBatch.from_arrays([part, pa.array([merged.tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
-    counted = docs.select("doc_id", "text").mapInArrow(count, schema)
+    counted = docs.select("doc_id", "text").mapInArrow(tidy(count), schema)
     # The tables of many tasks are added up in two steps.
     some = counted.groupBy("part", F.spark_partition_id() % MERGES).applyInArrow(total, schema)
     parts = some.groupBy("part").applyInArrow(total, schema).orderBy("part").collect()
@@ -133,7 +134,7 @@ def set_digests(docs: DataFrame) -> DataFrame:
                 [batch.column(0).cast(pa.int64()), *columns, sketches], ["doc_id", "n", "set_a", "set_b", "sketch"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, set_a long, set_b long, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(tidy(sets), "doc_id long, n long, set_a long, set_b long, sketch binary")
 
 
 def _bit_table(slots: DataFrame) -> Broadcast:
@@ -166,7 +167,7 @@ def _sets_of(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, emit: Callabl
             yield emit(batch.column(0), [_ordered(h, digits) for h in hashes])
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.withColumn("slot", slot("doc_id")).mapInArrow(sets, schema)
+    return rows.withColumn("slot", slot("doc_id")).mapInArrow(tidy(sets), schema)
 
 
 def first_keys(docs: DataFrame, ranks: Broadcast, wanted: DataFrame, often: DataFrame | None = None) -> DataFrame:
@@ -331,7 +332,7 @@ def _screened(members: DataFrame, digests: DataFrame) -> DataFrame:
     small = sized.where(F.col("weight") <= BLOCK_KEYS)
     sketched = small.join(digests.select(F.col("doc_id").alias("doc"), "sketch"), "doc").select("leader", "doc", "n", "sketch")
     together = sketched.repartition("leader").sortWithinPartitions("leader", "n", "doc")
-    kept = together.mapInArrow(screen, "leader long, doc long, n long").distinct()
+    kept = together.mapInArrow(tidy(screen), "leader long, doc long, n long").distinct()
     return pinned(kept.union(sized.where(F.col("weight") > BLOCK_KEYS).select("leader", "doc", "n")))
 
 
@@ -352,7 +353,7 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     rows = members.join(sets, "doc").select("leader", "block", "doc", "family", "home", "keys")
     together = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "doc")
-    return together.mapInArrow(compare, "a long, b long")
+    return together.mapInArrow(tidy(compare), "a long, b long")
 
 
 def groups_by_leader(docs: DataFrame, ranks: Broadcast, nodes: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.worker_memory import tidy
+
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -60,4 +62,4 @@ def cut_spans(
     flat = joined.select(*[F.col(f"row.`{c}`") for c in own], F.col("row.text").alias("cut_text"), "spans")
     kinds = dict(docs.dtypes)
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in own)
-    return flat.mapInArrow(cut, f"{schema}, removed {SPANS}, kept binary")
+    return flat.mapInArrow(tidy(cut), f"{schema}, removed {SPANS}, kept binary")
