@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,28 @@ def test_native_and_arrow_labels_agree(points, spark):
     assert arrow[3] == 1  # lon 2 is 1 from zone 1 and zone 2: the lower zone wins
 
 
+def test_few_centroids_are_compared_and_the_nearest_is_found():
+    draw = np.random.default_rng(3)
+    places = np.concatenate([draw.normal([40.7, -73.9], 0.05, (76, 2)), [[0, 0], [0, 0], [-73.9, 40.7], [40.7, -73.9]]])
+    points = np.concatenate([draw.normal([40.7, -73.9], 0.08, (5000, 2)), draw.uniform(-90, 90, (200, 2)), places, [[np.inf, 0]]])
+    # Points half way between two centroids, as near to one as to the other.
+    points = np.concatenate([points, (places[1:] + places[:-1]) / 2])
+    found, squares = kmeans._nearest(*places.T)(*points.T)
+    distances = np.sqrt(((points[:, None] - places) ** 2).sum(axis=2))
+    assert found.tolist() == distances.argmin(axis=1).tolist()
+    assert np.sqrt(squares).tolist() == distances.min(axis=1).tolist()
+    lat, lon, count, _ = kmeans._zone_map(*np.unique(places, axis=0).T)
+    cell = np.searchsorted(lat, points[:5000, 0], "right") * (len(lon) + 1) + np.searchsorted(lon, points[:5000, 1], "right")
+    assert count[cell].mean() < 20
+
+
+def test_rounds_read_packed_points(points):
+    packed = kmeans.packed_points(points.union(points.selectExpr("trip_id", "null", "lon")))
+    assert packed.count() <= 3
+    seeds = kmeans.first_k_seeds(points, 3)
+    assert kmeans.merged_partials(packed, seeds) == kmeans.merged_partials(points, seeds)
+
+
 def test_fewer_points_than_k(points):
     seeds = kmeans.first_k_seeds(points, 80)
     assert len(seeds) == 5
