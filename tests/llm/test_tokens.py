@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonecast.llm import curve_packing, wavelet_tokens
@@ -103,3 +104,20 @@ def test_every_id_is_packed_once(docs, plain):
             total += length
         assert total <= 64 and total & (total - 1) == 0
     assert curve_packing.pack_along_curve(docs.limit(0), length=64, end_id=1).count() == 0
+
+
+def test_workers_forget_words_when_asked(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(2)
+
+    def kept(batches):
+        from zonecast.llm.token_ids import word_encoder
+
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([word_encoder.cache_info().currsize])], ["encoders"])
+
+    whole = curve_packing.pack_along_curve(docs, length=64, end_id=1).collect()
+    forgetful = curve_packing.pack_along_curve(docs, length=64, end_id=1, keep_words=False).collect()
+    assert sorted(forgetful) == sorted(whole)
+    # Only a task that encodes clears its worker, so at least one of them is empty now.
+    found = spark.range(0, 16, 1, 16).mapInArrow(kept, "encoders int").collect()
+    assert 0 in [r["encoders"] for r in found]
