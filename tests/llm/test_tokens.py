@@ -119,5 +119,5 @@ def test_workers_forget_words_when_asked(spark):
     forgetful = curve_packing.pack_along_curve(docs, length=64, end_id=1, keep_words=False).collect()
     assert sorted(forgetful) == sorted(whole)
     # Only a task that encodes clears its worker, so at least one of them is empty now.
-    found = spark.range(0, 16, 1, 16).mapInArrow(kept, "encoders int").collect()
+    found = spark.range(0, 16, 1, 16).mapInArrow(kept, "encoders long").collect()
     assert 0 in [r["encoders"] for r in found]
