@@ -139,3 +139,22 @@ def test_attach_stored_assignments(spark, points):
     stored = kmeans.assign_zones(points, seeds).select("trip_id", "zone")
     joined = kmeans.attach_zones(points, stored).orderBy("trip_id").collect()
     assert [r["zone"] for r in joined] == EXPECTED[0][1]
+
+
+def test_whole_cells_change_no_sum(spark):
+    """Cells of a grid that lie within one zone count as a whole, with the sums of a pass over single points."""
+    rng = np.random.default_rng(4)
+    made_up = np.concatenate([rng.normal([40.7, -73.9], [0.05, 0.08], (20_000, 2)), np.zeros((50, 2)), [[900.0, -900.0]]])
+    # Places on a lattice, so that many are as far from one centroid as from another.
+    made_up = np.concatenate([made_up, rng.integers(0, 40, (20_000, 2)) / 128 + [40.5, -74.0]])
+    places = spark.createDataFrame([tuple(map(float, p)) for p in made_up], "lat double, lon double")
+    lines = kmeans.grid_lines(places)
+    packed = kmeans.packed_points(places, lines).cache()
+    lattice = [(i, 40.5 + (i % 5) / 16, -74.0 + (i // 5) / 16) for i in range(1, 26)]
+    moved = [(z, lat + 0.01, lon) for z, lat, lon in lattice]
+    assert (kmeans._whole_cells(*np.array(lattice).T[1:], lines) >= 0).sum() > 1000
+    for centroids, previous in ((lattice, None), (moved, lattice), (lattice, moved)):
+        single = kmeans.merged_partials(places, centroids, previous)
+        whole = kmeans.merged_partials(packed, centroids, previous, lines)
+        assert [(*r[:4], r[5]) for r in whole] == [(*r[:4], r[5]) for r in single]
+        assert [r[4] for r in whole] == pytest.approx([r[4] for r in single], rel=1e-9)
