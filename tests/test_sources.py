@@ -90,3 +90,17 @@ def test_files_with_one_header_are_read_together(spark, tmp_path):
     assert len(rows) == 60 and len({r[0] for r in rows}) == 30
     firsts = [v for _, v in sorted({r for r in rows})]
     assert firsts == [0, 7, *(i for i in range(1, 30) if i != 7)]
+
+
+def test_records_of_a_file_are_not_brought_to_one_task(spark, tmp_path):
+    from zonecast.sources import read_trips_csv
+
+    (tmp_path / "a.csv").write_text("vendor_id\n1\n2\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_trips_csv(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Records are dealt out by their fields, never by file and block.
+    assert "BroadcastHashJoin [file" in plan
