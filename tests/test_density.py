@@ -52,5 +52,21 @@ def test_a_trip_that_is_not_core_links_no_clusters(spark):
     assert got == [(1, False, 10), (2, False, None), *[(i, True, i // 10 * 10) for i in (*range(10, 17), *range(20, 27))]]
 
 
+def test_few_points_are_compared_and_in_shares(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    places = np.float32(rng.normal((40.7, -73.9), 0.01, (6000, 2))).astype(float)
+    trips = [(i, *map(float, place)) for i, place in enumerate(places)]
+    compared, near_trips = [], density.near_trips
+
+    def counted(asking, *rest):
+        compared.append(asking.count())
+        return near_trips(asking, *rest)
+
+    monkeypatch.setattr(density, "near_trips", counted)
+    monkeypatch.setattr(density, "MOST_POINTS", 1000)
+    assert clustered(spark, trips, 0.005, 40) == brute_force(trips, 0.005, 40)
+    assert 0 < compared[0] < len(trips) / 4
+
+
 def test_no_trips(spark):
     assert clustered(spark, [], 0.005, 2) == []
